@@ -248,13 +248,13 @@ def feature_usage(meta: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-NODE_SCHEMA = T.StructType.fromDDL(
+NODE_SCHEMA = (
     "model_path STRING, treeId INT, nodeId INT, predict STRUCT<predict: DOUBLE, prob: DOUBLE>, "
     "impurity DOUBLE, isLeaf BOOLEAN, "
     "split STRUCT<feature: INT, threshold: DOUBLE, featureType: INT, categories: ARRAY<DOUBLE>>, "
     "leftNodeId INT, rightNodeId INT, infoGain DOUBLE"
 )
-META_SCHEMA = T.StructType.fromDDL(
+META_SCHEMA = (
     "model_path STRING, model_date STRING, segment STRING, model_name STRING, class_name STRING, "
     "format_version STRING, algo STRING, tree_algo STRING, combining_strategy STRING, num_trees INT, "
     "tree_weights ARRAY<DOUBLE>, num_nodes INT, num_features INT"
