@@ -194,7 +194,7 @@ def device_browser_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tracking_code_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views and cookies per (previous module B, current module B), with each origin's out-share."""
-    views = enrich.enrich_tracking_codes(deduped_views(spark, tables_dir, ["spm_cnt", "spm_pre", "vst_cookie"]))
+    views = enrich.enrich_tracking_codes(deduped_views(spark, tables_dir, ["spm_cnt", "spm_pre", "scm_cnt", "vst_cookie"]))
     flows = (
         views.select(F.col("spm_pre_b").alias("from_b"), F.col("spm_cnt_b").alias("to_b"), "vst_cookie")
         .filter(F.col("from_b").isNotNull() & F.col("to_b").isNotNull())
