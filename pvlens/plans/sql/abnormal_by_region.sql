@@ -1,8 +1,8 @@
 -- Views, flagged views and cookies per (country, province) located through the address ranges.
 , addr AS (
     SELECT *, CASE WHEN regexp_full_match(vst_ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
-        AND list_max(list_transform(string_split(vst_ip, '.'), x -> CAST(x AS INTEGER))) <= 255
-        THEN list_reduce(list_transform(string_split(vst_ip, '.'), x -> CAST(x AS BIGINT)), (a, b) -> a * 256 + b)
+        AND list_max(list_transform(string_split(vst_ip, '.'), lambda x: CAST(x AS INTEGER))) <= 255
+        THEN list_reduce(list_transform(string_split(vst_ip, '.'), lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b)
         END AS u
     FROM views
 ),
