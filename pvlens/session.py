@@ -40,7 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     table put it there.  The setting must name storage every executor can reach;
     it is read from the session, never invented.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, object store) "

@@ -90,7 +90,7 @@ def validate_model_sets(meta: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _as_date(as_of) -> dt.date:
+def as_date(as_of) -> dt.date:
     if isinstance(as_of, dt.datetime):
         return as_of.date()
     if isinstance(as_of, dt.date):
@@ -99,7 +99,7 @@ def _as_date(as_of) -> dt.date:
 
 
 def model_date_for(as_of, lag: int) -> str:
-    return (_as_date(as_of) - dt.timedelta(days=lag)).strftime("%Y%m%d")
+    return (as_date(as_of) - dt.timedelta(days=lag)).strftime("%Y%m%d")
 
 
 def choose_dated_models(spark: SparkSession, meta: DataFrame, nodes: DataFrame, as_of,
