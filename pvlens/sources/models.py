@@ -134,6 +134,20 @@ def chosen_paths(spark: SparkSession, meta: DataFrame, nodes: DataFrame, as_of,
     return {r["kind"]: r["model_path"] for r in rows}
 
 
+def all_loadable_paths(meta: DataFrame, nodes: DataFrame) -> set[str]:
+    """Every loadable model path (the store holds one row per saved model, a small set)."""
+    return {r["model_path"] for r in validate_model_sets(meta, nodes).filter("loadable").select("model_path").collect()}
+
+
+def pick_paths(loadable: set[str], as_of, lags=DEFAULT_LAGS, kinds=MODEL_KINDS) -> dict[str, str | None]:
+    """Per kind, the path of the first lag whose model is in ``loadable`` (else None)."""
+    picked = {}
+    for kind in kinds:
+        candidates = [f"{model_date_for(as_of, lag)}/{kind}" for lag in lags]
+        picked[kind] = next((p for p in candidates if p in loadable), None)
+    return picked
+
+
 def loadable_paths(meta: DataFrame, nodes: DataFrame, paths: list[str]) -> set[str]:
     """The subset of ``paths`` that validation marks loadable."""
     if not paths:
@@ -185,33 +199,53 @@ class SavedModel:
 
 def load_model(meta: DataFrame, nodes: DataFrame, path: str) -> SavedModel:
     """Load one model (which must be loadable) for scoring."""
-    meta_rows = meta.filter(F.col("model_path") == path).collect()
-    if not meta_rows:
-        raise ValueError(f"model {path} has no metadata")
-    m = meta_rows[0]
-    model_nodes = nodes.filter(F.col("model_path") == path)
-    n = model_nodes.count()
-    if n > MAX_MODEL_NODES:
-        raise ValueError(f"model {path} has {n} nodes, above the bound of {MAX_MODEL_NODES}")
-    by_tree: dict[int, dict[int, Node]] = {}
-    for r in model_nodes.collect():
-        split = r["split"]
-        by_tree.setdefault(r["treeId"], {})[r["nodeId"]] = Node(
-            node_id=r["nodeId"],
-            is_leaf=bool(r["isLeaf"]),
-            prediction=r["predict"]["predict"] if r["predict"] is not None else None,
-            feature=split["feature"] if split is not None else None,
-            threshold=split["threshold"] if split is not None else None,
-            feature_type=split["featureType"] if split is not None else None,
-            categories=list(split["categories"] or []) if split is not None else [],
-            left=r["leftNodeId"],
-            right=r["rightNodeId"],
-        )
-    num_trees = m["num_trees"] or len(by_tree)
-    trees = [TreeModel(t, by_tree.get(t, {})) for t in range(num_trees)]
-    weights = list(m["tree_weights"]) if m["tree_weights"] else [1.0] * num_trees
-    return SavedModel(path=path, algo=m["algo"] or "Classification", combining=m["combining_strategy"],
-                      trees=trees, weights=weights)
+    return load_models(meta, nodes, [path])[path]
+
+
+def _node_of(r) -> Node:
+    split = r["split"]
+    return Node(
+        node_id=r["nodeId"],
+        is_leaf=bool(r["isLeaf"]),
+        prediction=r["predict"]["predict"] if r["predict"] is not None else None,
+        feature=split["feature"] if split is not None else None,
+        threshold=split["threshold"] if split is not None else None,
+        feature_type=split["featureType"] if split is not None else None,
+        categories=list(split["categories"] or []) if split is not None else [],
+        left=r["leftNodeId"],
+        right=r["rightNodeId"],
+    )
+
+
+def load_models(meta: DataFrame, nodes: DataFrame, paths: list[str]) -> dict[str, SavedModel]:
+    """Load several models with one metadata read and one node read.
+
+    Node counts are checked on the cluster before any node row is brought to the
+    driver, so an oversized model fails fast instead of filling driver memory.
+    """
+    paths = sorted(set(paths))
+    meta_rows = {r["model_path"]: r for r in meta.filter(F.col("model_path").isin(paths)).collect()}
+    absent = [p for p in paths if p not in meta_rows]
+    if absent:
+        raise ValueError(f"models without metadata: {', '.join(absent)}")
+    wanted = nodes.filter(F.col("model_path").isin(paths))
+    sizes = {r["model_path"]: r["n"] for r in wanted.groupBy("model_path").agg(F.count(F.lit(1)).alias("n")).collect()}
+    big = [p for p, n in sizes.items() if n > MAX_MODEL_NODES]
+    if big:
+        raise ValueError(f"models above the bound of {MAX_MODEL_NODES} nodes: {', '.join(big)}")
+    by_path: dict[str, dict[int, dict[int, Node]]] = {p: {} for p in paths}
+    for r in wanted.collect():
+        by_path[r["model_path"]].setdefault(r["treeId"], {})[r["nodeId"]] = _node_of(r)
+    out = {}
+    for path in paths:
+        m = meta_rows[path]
+        by_tree = by_path[path]
+        num_trees = m["num_trees"] or len(by_tree)
+        trees = [TreeModel(t, by_tree.get(t, {})) for t in range(num_trees)]
+        weights = list(m["tree_weights"]) if m["tree_weights"] else [1.0] * num_trees
+        out[path] = SavedModel(path=path, algo=m["algo"] or "Classification", combining=m["combining_strategy"],
+                               trees=trees, weights=weights)
+    return out
 
 
 def describe_models(meta: DataFrame, nodes: DataFrame, chosen: DataFrame) -> DataFrame:
