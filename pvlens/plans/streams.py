@@ -257,3 +257,61 @@ def append_dt_partition(spark: SparkSession, tables_dir: str, dt_value: str | No
         rows.select(*spark.table(table).columns).write.insertInto(table)
         stored = spark.table(table)
     return stored.select("log_version", "vst_cookie", "page_pv_id", "is_abnormal", "business", "dt")
+
+
+def dedupe_redelivered_stream(spark: SparkSession, tables_dir: str, window_s: int = 600) -> DataFrame:
+    """Parsed lines read as a stream, with copies redelivered within ``window_s`` seconds dropped."""
+    from pvlens.streaming.operators import dedupe_redelivered
+
+    root = scratch_path(spark, "dedupe-stream")
+    stream = jobs.parsed_stream(MessageSource(path=message_files(tables_dir)).read_stream(spark))
+    query = (
+        dedupe_redelivered(stream, window_s)
+        .writeStream.format("parquet")
+        .option("path", f"{root}/table")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    from pvlens.streaming.operators import DEDUPE_OUTPUT
+
+    return spark.read.schema(DEDUPE_OUTPUT).parquet(f"{root}/table")
+
+
+def hourly_views_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views per event hour from a stream: accepted within two hours of the hour's end, else late."""
+    from pvlens.streaming.operators import hourly_totals, hourly_view_increments
+
+    root = scratch_path(spark, "hourly")
+    stream = jobs.parsed_stream(MessageSource(path=message_files(tables_dir)).read_stream(spark))
+    query = (
+        hourly_view_increments(stream)
+        .writeStream.format("parquet")
+        .option("path", f"{root}/table")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    increments = spark.read.schema("ws BIGINT, n_views BIGINT, n_late BIGINT, n_cookies BIGINT").parquet(
+        f"{root}/table"
+    )
+    return hourly_totals(increments)
+
+
+def stream_model_refresh(spark: SparkSession, tables_dir: str, source: MessageSource) -> DataFrame:
+    """Score a message stream whose batches each hold one broker day, refreshing the forests
+    between batches; one row per parsed line with the model paths used for it.
+
+    ``source`` delivers the batches (for stored messages: one file per day, one
+    file per trigger, in day order).
+    """
+    from pvlens.plans.inputs import agent_rules
+
+    meta, nodes = read_model_tables(spark, tables_dir)
+    root = scratch_path(spark, "model-refresh")
+    tracker = ModelTracker(spark, meta, nodes, jobs.FOREST_KINDS, f"{root}/checkpoint_models")
+    body = jobs.RefreshingScorer(agent_rules(spark, tables_dir), tracker, f"{root}/table")
+    jobs.start_stream(spark, source, body, f"{root}/checkpoint", None, "model_refresh").awaitTermination()
+    return spark.read.schema(jobs.REFRESH_TABLE_SCHEMA).parquet(body.table_path).drop("batch_id")

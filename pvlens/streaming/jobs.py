@@ -169,3 +169,44 @@ def audit_job(spark: SparkSession, source: MessageSource, table_path: str, looku
     tracker = ModelTracker(spark, meta, nodes, AUDIT_KINDS, f"{checkpoint.rstrip('/')}_models")
     body = AuditJob(lookups, tracker, table_path, clock or wall_clock(), dt_value)
     return start_stream(spark, source, body, checkpoint, interval, f"audit-{os.path.basename(checkpoint)}")
+
+
+def parsed_stream(messages: DataFrame) -> DataFrame:
+    """Parsed lines of a message stream (NULL values and unusable lines dropped)."""
+    return drop_unparsed(parse_messages(drop_null_messages(messages)))
+
+
+@dataclass
+class RefreshingScorer:
+    """Per-batch body that scores parsed lines by segment with the batch's forests and
+    stores each row with the model paths in use; the clock is the batch's own day."""
+
+    rules: dict
+    models: ModelTracker
+    table_path: str
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from pvlens.operators.enrich import enrich_user_agents
+
+        rows = parsed_stream(batch)
+        day = batch_day_clock()(rows, batch_id)
+        if day is None:
+            return
+        models, _ = self.models.for_batch(batch_id, day)
+        wap, pc = models[store.WAP_FOREST], models[store.PC_FOREST]
+        slotted = with_slots(enrich_user_agents(rows, self.rules))
+        out = slotted.select(
+            "partition", "offset", F.to_date(F.col("timestamp")).alias("day"),
+            F.lit(wap.path).alias("wap_model_path"), F.lit(pc.path).alias("pc_model_path"),
+            segment_score(F.col("business"), wap, pc).alias("is_abnormal"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            self.table_path
+        )
+
+
+REFRESH_TABLE_SCHEMA = (
+    "partition INT, offset BIGINT, day DATE, wap_model_path STRING, pc_model_path STRING, is_abnormal DOUBLE, "
+    "batch_id BIGINT"
+)
