@@ -129,9 +129,8 @@ def choose_dated_models(spark: SparkSession, meta: DataFrame, nodes: DataFrame,
 
 def chosen_paths(spark: SparkSession, meta: DataFrame, nodes: DataFrame, as_of,
                  lags=DEFAULT_LAGS, kinds=MODEL_KINDS) -> dict[str, str | None]:
-    """The chosen path per kind, brought to the driver (one row per kind)."""
-    rows = choose_dated_models(spark, meta, nodes, as_of, lags, kinds).collect()
-    return {r["kind"]: r["model_path"] for r in rows}
+    """The chosen path per kind: one validation job, then the first loadable lag per kind."""
+    return pick_paths(all_loadable_paths(meta, nodes), as_of, lags, kinds)
 
 
 def all_loadable_paths(meta: DataFrame, nodes: DataFrame) -> set[str]:

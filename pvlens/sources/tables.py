@@ -21,9 +21,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A small table stored as one file with one row group reads as one task, which
+    leaves every other core idle for the parsing and enrichment after it.  Large
+    inputs already split into at least that many partitions and are returned
+    unchanged, so no shuffle is added where the data is big.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw message table with the broker's seven-column schema."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "pv_messages"))
+    return spread_small_scan(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "pv_messages")))
 
 
 def read_lookups(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -40,6 +40,9 @@ class MessageSource:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         if self.kafka:
             reader = spark.readStream.format("kafka").options(**self.kafka)
+            if "minPartitions" not in self.kafka:
+                # Split each topic partition's offset range so a batch uses every task slot.
+                reader = reader.option("minPartitions", str(spark.sparkContext.defaultParallelism))
             if self.max_records_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(self.max_records_per_trigger))
             return decode_kafka(reader.load())

@@ -34,6 +34,7 @@ from pvlens.operators.parse import drop_null_messages, drop_unparsed, keep_unpar
 from pvlens.operators.scoring import segment_score, tree_score_expression
 from pvlens.schemas import NARROW_COLUMNS, NARROW_NAMES, WIDE_NAMES
 from pvlens.sources import models as store
+from pvlens.sources.tables import spread_small_scan
 from pvlens.sources.topics import MessageSource, TopicSink
 from pvlens.streaming.models import ModelTracker
 
@@ -105,6 +106,7 @@ class ScoringJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         models, _ = self.models.for_batch(batch_id, self.clock(batch, batch_id))
+        batch = spread_small_scan(batch)
         records = score_messages(batch, self.lookups, models[store.WAP_FOREST], models[store.PC_FOREST])
         self.sink.write(records, batch_id)
 
@@ -122,7 +124,7 @@ class AuditJob:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         day = self.clock(batch, batch_id)
         models, batch_dt = self.models.for_batch(batch_id, day, self.dt_value or dt_of(day))
-        rows = audit_rows(batch, self.lookups, models[store.AUDIT_TREE])
+        rows = audit_rows(spread_small_scan(batch), self.lookups, models[store.AUDIT_TREE])
         counted = Observation(f"audit_batch_{batch_id}")
         out = rows.observe(counted, F.count(F.lit(1)).alias("n_rows")).select(
             *NARROW_NAMES, F.lit(batch_dt).alias("dt"), F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -188,7 +190,7 @@ class RefreshingScorer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from pvlens.operators.enrich import enrich_user_agents
 
-        rows = parsed_stream(batch)
+        rows = parsed_stream(spread_small_scan(batch))
         day = batch_day_clock()(rows, batch_id)
         if day is None:
             return
