@@ -28,6 +28,7 @@ def chain_roots(views: DataFrame) -> DataFrame:
     """
     spark = views.sparkSession
     checkpoint_root(spark)
+    views = views.select("page_pv_id", "refer_pv_id").checkpoint()
     ids = views.select("page_pv_id")
     linked = views.join(
         ids.select(F.col("page_pv_id").alias("refer_pv_id")), "refer_pv_id", "left_semi"

@@ -19,6 +19,7 @@ from pvlens.operators.scoring import segment_score, tree_score_expression
 from pvlens.plans.inputs import DEFAULT_AS_OF, feature_rows, load_model_set, parsed_lines
 from pvlens.plans.reports import deduped_views
 from pvlens.schemas import FEATURE_SLOTS
+from pvlens.session import checkpoint_root
 
 SESSION_GAP_S = 1800
 # Half-hour buckets: a view's predecessor within the gap lies in its own bucket or the one before.
@@ -37,10 +38,13 @@ def cookie_sessions(spark: SparkSession, tables_dir: str, gap_s: int = SESSION_G
     """One row per cookie session: views more than ``gap_s`` seconds apart start a new one."""
     if gap_s > SESSION_BUCKET_S:
         raise ValueError("the gap may not exceed the bucket width")
+    # Materialised once (narrow, in the shared checkpoint folder): every branch
+    # below reads it instead of re-parsing and re-de-duplicating the messages.
+    checkpoint_root(spark)
     views = _timed_views(spark, tables_dir, ["page_url"]).select(
         "vst_cookie", F.col("log_time").alias("t"), "page_url",
         F.floor(F.col("log_time") / SESSION_BUCKET_S).alias("k"),
-    )
+    ).checkpoint()
     in_bucket = Window.partitionBy("vst_cookie", "k").orderBy("t")
     bucket_last = views.groupBy("vst_cookie", "k").agg(F.max("t").alias("_prev_bucket_t"))
     prev_bucket = bucket_last.select("vst_cookie", (F.col("k") + 1).alias("k"), "_prev_bucket_t")
