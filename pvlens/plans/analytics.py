@@ -17,7 +17,7 @@ from pvlens.functions.text import timestamp_to_date
 from pvlens.operators import graphs
 from pvlens.operators.scoring import segment_score, tree_score_expression
 from pvlens.plans.inputs import DEFAULT_AS_OF, feature_rows, load_model_set, parsed_lines
-from pvlens.plans.reports import deduped_views
+from pvlens.plans.reports import _with_previous_day, deduped_views
 from pvlens.schemas import FEATURE_SLOTS
 from pvlens.session import checkpoint_root
 
@@ -139,8 +139,7 @@ def feature_sentinel_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = values.groupBy("day", "slot").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.when(_is_sentinel(), 1)).alias("n_sentinel")
     ).withColumn("sentinel_share", F.col("n_sentinel") / F.col("n_rows"))
-    prev = daily.select(F.date_add("day", 1).alias("day"), "slot", F.col("sentinel_share").alias("prev_share"))
-    return daily.join(prev, ["day", "slot"], "left").withColumn(
+    return _with_previous_day(daily, ["slot"], "sentinel_share", "prev_share").withColumn(
         "delta", F.col("sentinel_share") - F.col("prev_share")
     ).select("day", "slot", "n_rows", "n_sentinel", "sentinel_share", "prev_share", "delta")
 

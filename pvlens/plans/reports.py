@@ -96,15 +96,14 @@ def abnormal_share_by_business(spark: SparkSession, tables_dir: str, as_of=DEFAU
 def _with_previous_day(daily: DataFrame, keys: list[str], value: str, prev_name: str) -> DataFrame:
     """Attach ``value`` of the same keys on the previous calendar day (NULL when absent).
 
-    A join on ``day - 1`` rather than ``lag``: a missing day must give NULL, not
-    the last day that happens to exist.
+    ``daily`` is an aggregate (one row per key and day, so a few rows per key);
+    the previous row by day is taken with ``lag`` and kept only when it is the
+    day before, so a missing day gives NULL rather than an older day.
     """
-    prev = daily.select(
-        *[F.col(k) for k in keys],
-        F.date_add(F.col("day"), 1).alias("day"),
-        F.col(value).alias(prev_name),
-    )
-    return daily.join(prev, [*keys, "day"], "left")
+    order = Window.partitionBy(*keys).orderBy("day")
+    prev_day = F.lag("day").over(order)
+    prev_value = F.lag(value).over(order)
+    return daily.withColumn(prev_name, F.when(prev_day == F.date_sub(F.col("day"), 1), prev_value))
 
 
 def abnormal_by_day_business(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,17 +58,12 @@ def score_messages(messages: DataFrame, lookups: Lookups, wap: store.SavedModel,
     )
 
 
-def blank_rows(rows: DataFrame) -> DataFrame:
-    """Rows with every narrow column NULL, typed as declared."""
-    return rows.select(*[F.lit(None).cast(t).alias(n) for n, t in NARROW_COLUMNS])
-
-
 def audit_rows(messages: DataFrame, lookups: Lookups, tree: store.SavedModel) -> DataFrame:
     """Raw messages to narrow audit rows: tree-scored parsed rows and all-NULL blank rows."""
     kept = keep_unparsed_as_blank(parse_messages(messages))
-    parsed = kept.filter(~F.col("is_blank"))
-    scored = with_slots(ods_to_detail(parsed, lookups)).withColumn("is_abnormal", tree_score_expression(tree))
-    return conform_to_schema(scored).unionByName(blank_rows(kept.filter(F.col("is_blank"))))
+    scored = with_slots(ods_to_detail(kept, lookups)).withColumn("is_abnormal", tree_score_expression(tree))
+    # One pass over the batch: a blank row's columns are all NULL, scores included.
+    return conform_to_schema(scored.select(*[F.when(~F.col("is_blank"), F.col(n)).alias(n) for n in NARROW_NAMES]))
 
 
 def fixed_clock(as_of) -> Callable[[DataFrame, int], dt.date]:
