@@ -355,3 +355,49 @@ def top_pages_by_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     )
     top = _top_k(per_page, "day", [F.col("n_views").desc(), F.col("page").asc()], k)
     return top.select("day", F.col("rank").cast("int"), "page", "n_views", "n_cookies")
+
+
+def _flagged_agents(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """Flagged de-duplicated views with ``is_crawler`` and whether the agent is usable."""
+    views = deduped_views(spark, tables_dir, ["vst_user_agent", "is_abnormal", "business", *columns])
+    flagged = views.filter(_flagged())
+    rows = enrich.enrich_crawler_flag(flagged, agent_rules(spark, tables_dir))
+    agent = F.col("vst_user_agent")
+    return rows.withColumns(
+        {
+            "segment": segment_of(F.col("business")),
+            "_has_agent": agent.isNotNull() & (agent != ""),
+        }
+    )
+
+
+def crawler_rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (upstream rule, segment): flagged views, and how many of them no crawler rule explains.
+
+    A flagged view whose agent is present but matches no crawler pattern is
+    ``uncovered``: the upstream flag saw something the agent table does not
+    name.  A high uncovered share points at crawler rules the table lacks.
+    """
+    rows = _flagged_agents(spark, tables_dir, ["abnormal_rule"])
+    crawler = F.col("is_crawler") == 1
+    uncovered = F.col("_has_agent") & ~crawler
+    agg = rows.groupBy("abnormal_rule", "segment").agg(
+        F.count(F.lit(1)).alias("n_flagged"),
+        _count_if(crawler).alias("n_crawler"),
+        _count_if(~F.col("_has_agent")).alias("n_no_agent"),
+        _count_if(uncovered).alias("n_uncovered"),
+        F.countDistinct(F.when(uncovered, F.col("vst_user_agent"))).alias("n_uncovered_agents"),
+    )
+    return agg.withColumn("uncovered_share", _share("n_uncovered", "n_flagged"))
+
+
+def top_uncovered_flagged_agents(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Per segment, the ``k`` agents with the most flagged views that match no crawler rule."""
+    rows = _flagged_agents(spark, tables_dir, ["vst_cookie"])
+    per_agent = (
+        rows.filter(F.col("_has_agent") & (F.col("is_crawler") == 0))
+        .groupBy("segment", "vst_user_agent")
+        .agg(F.count(F.lit(1)).alias("n_flagged"), _distinct_cookies().alias("n_cookies"))
+    )
+    top = _top_k(per_agent, "segment", [F.col("n_flagged").desc(), F.col("vst_user_agent").asc()], k)
+    return top.select("segment", F.col("rank").cast("int"), "vst_user_agent", "n_flagged", "n_cookies")
