@@ -16,7 +16,7 @@ from pvlens.functions.features import IP_SCALE, SENTINEL
 from pvlens.functions.text import timestamp_to_date
 from pvlens.operators import graphs
 from pvlens.operators.scoring import segment_score, tree_score_expression
-from pvlens.plans.inputs import DEFAULT_AS_OF, feature_rows, load_model_set, parsed_lines
+from pvlens.plans.inputs import DEFAULT_AS_OF, feature_rows, load_model_set, parsed_lines, segment_of
 from pvlens.plans.reports import _with_previous_day, deduped_views
 from pvlens.schemas import FEATURE_SLOTS
 from pvlens.session import checkpoint_root
@@ -34,15 +34,15 @@ def _timed_views(spark, tables_dir, columns):
     return views.filter(F.col("vst_cookie").isNotNull() & F.col("log_time").isNotNull())
 
 
-def cookie_sessions(spark: SparkSession, tables_dir: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
-    """One row per cookie session: views more than ``gap_s`` seconds apart start a new one."""
+def _session_views(spark: SparkSession, tables_dir: str, gap_s: int, columns: list[str]) -> DataFrame:
+    """Every timed view with ``t`` (its event second) and ``_session`` (its session's start second)."""
     if gap_s > SESSION_BUCKET_S:
         raise ValueError("the gap may not exceed the bucket width")
     # Materialised once (narrow, in the shared checkpoint folder): every branch
     # below reads it instead of re-parsing and re-de-duplicating the messages.
     checkpoint_root(spark)
-    views = _timed_views(spark, tables_dir, ["page_url"]).select(
-        "vst_cookie", F.col("log_time").alias("t"), "page_url",
+    views = _timed_views(spark, tables_dir, columns).select(
+        "vst_cookie", F.col("log_time").alias("t"), *columns,
         F.floor(F.col("log_time") / SESSION_BUCKET_S).alias("k"),
     ).checkpoint()
     in_bucket = Window.partitionBy("vst_cookie", "k").orderBy("t")
@@ -60,9 +60,14 @@ def cookie_sessions(spark: SparkSession, tables_dir: str, gap_s: int = SESSION_G
     last_start = flagged.groupBy("vst_cookie", "k").agg(F.max(F.when(F.col("_start"), F.col("t"))).alias("_ls"))
     earlier = Window.partitionBy("vst_cookie").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     carried = last_start.withColumn("_carried", F.max("_ls").over(earlier)).select("vst_cookie", "k", "_carried")
-    sessions = flagged.join(carried, ["vst_cookie", "k"], "left").withColumn(
+    return flagged.join(carried, ["vst_cookie", "k"], "left").withColumn(
         "_session", F.coalesce("_start_in_bucket", "_carried")
     )
+
+
+def cookie_sessions(spark: SparkSession, tables_dir: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """One row per cookie session: views more than ``gap_s`` seconds apart start a new one."""
+    sessions = _session_views(spark, tables_dir, gap_s, ["page_url"])
     out = sessions.groupBy("vst_cookie", "_session").agg(
         F.min("t").alias("_first"), F.max("t").alias("_last"),
         F.count(F.lit(1)).alias("n_views"), F.countDistinct("page_url").alias("n_pages"),
@@ -76,6 +81,52 @@ def cookie_sessions(spark: SparkSession, tables_dir: str, gap_s: int = SESSION_G
     )
 
 
+def session_length_by_segment(spark: SparkSession, tables_dir: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
+    """Per traffic segment: how long sessions last and how many views they hold.
+
+    A session belongs to the segment of its first view (the earliest, ties broken
+    by segment name).  Scripted traffic shows up as many one-view sessions or as
+    long sessions with many views; ``flagged_session_share`` says how many of the
+    segment's sessions the upstream flag touched at all.  Quartiles are
+    approximate (mergeable sketches), so a segment holding most sessions never
+    gathers its values in one task.
+    """
+    views = _session_views(spark, tables_dir, gap_s, ["is_abnormal", "business"])
+    views = views.withColumns(
+        {
+            "segment": segment_of(F.col("business")),
+            "_flag": F.coalesce(F.col("is_abnormal") == 1.0, F.lit(False)).cast("int"),
+        }
+    )
+    per_session = views.groupBy("vst_cookie", "_session").agg(
+        F.min(F.struct("t", "segment"))["segment"].alias("segment"),
+        F.count(F.lit(1)).alias("n_views"),
+        (F.max("t") - F.min("t")).cast("bigint").alias("duration_s"),
+        F.max("_flag").alias("_any_flag"),
+    )
+    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    out = per_session.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum("n_views").alias("n_views"),
+        F.avg("n_views").alias("mean_views_per_session"),
+        F.avg("duration_s").alias("mean_duration_s"),
+        F.percentile_approx("n_views", quartiles, 10000).alias("_vq"),
+        F.percentile_approx("duration_s", quartiles, 10000).alias("_dq"),
+        F.max("duration_s").alias("max_duration_s"),
+        F.count(F.when(F.col("n_views") == 1, F.lit(1))).alias("n_single_view"),
+        F.sum("_any_flag").alias("n_flagged_sessions"),
+    )
+    return out.select(
+        "segment", "n_sessions", "n_views", "mean_views_per_session",
+        F.col("_vq")[0].alias("views_p25"), F.col("_vq")[1].alias("views_p50"), F.col("_vq")[2].alias("views_p75"),
+        "mean_duration_s",
+        F.col("_dq")[0].alias("duration_p25_s"), F.col("_dq")[1].alias("duration_p50_s"),
+        F.col("_dq")[2].alias("duration_p75_s"), "max_duration_s",
+        (F.col("n_single_view") / F.col("n_sessions")).alias("single_view_share"),
+        (F.col("n_flagged_sessions") / F.col("n_sessions")).alias("flagged_session_share"),
+    )
+
+
 def cookie_burst_windows(spark: SparkSession, tables_dir: str, threshold: int = 10) -> DataFrame:
     """(cookie, five-minute window starting on a whole minute) pairs with at least ``threshold`` views."""
     views = _timed_views(spark, tables_dir, [])
