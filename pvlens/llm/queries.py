@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvlens.llm import packing
+from pvlens.llm import packing, url_rules
 from pvlens.sources.tables import read_table
 
 
+#: Sites whose pages are taken or left as a whole.
+SITE_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address may be crawled into the corpus, and the site rule that says so."""
+    rules = [url_rules.site_rule(*rule) for rule in SITE_RULES] + [url_rules.word_rule(w, "block") for w in url_rules.UNWANTED_WORDS]
+    return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), url_rules.rule_table(spark, rules))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces in the 2048-token training sequences, each with a checksum of its ids."""
     pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"))
