@@ -64,31 +64,55 @@ def chain_roots(views: DataFrame) -> DataFrame:
     )
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every linked node with the smallest node of its component.
+
+    ``links`` holds ``a`` and ``b`` of any one orderable type; links with a null end
+    are ignored.  Each round hangs a node's larger neighbours, then its smaller ones
+    and itself, on the smallest neighbour.  Paths shrink fast this way, so the rounds
+    grow with the logarithm of the number of nodes and not with the longest path.
+    Returns ``node`` and ``component``; a node linked only with itself is left out.
+    """
+    checkpoint_root(links.sparkSession)
+
+    def hang(pairs: DataFrame) -> DataFrame:
+        """Every ``b`` beside the smallest of ``a`` and all its ``b``."""
+        lowest = pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        return pairs.join(lowest, "a")
+
+    def state(edges: DataFrame) -> tuple:
+        row = edges.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+        return row.n, row.h
+
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while before != (before := state(edges)):
+        both = edges.union(edges.select("b", "a"))
+        edges = hang(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        hung = hang(edges)
+        edges = hung.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(hung.select("a", F.col("low").alias("b")))
+        edges = edges.distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
+
+
 def cookie_user_components(links: DataFrame) -> DataFrame:
     """Connected components of the bipartite cookie-user graph, labelled by the smallest cookie.
 
-    ``links`` holds ``vst_cookie`` and ``vst_user_id`` (non-NULL).  Labels flow
-    cookie to user to cookie by grouped minimum until no cookie's label changes.
+    ``links`` holds ``vst_cookie`` and ``vst_user_id`` (non-NULL).  A user's cookies are
+    all linked with the smallest of them, so the graph to resolve has cookies only.
     """
-    spark = links.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(links.sparkSession)
     edges = links.select("vst_cookie", "vst_user_id").distinct().checkpoint()
-    labels = edges.select("vst_cookie").distinct().withColumn("component", F.col("vst_cookie")).checkpoint()
-    while True:
-        user_labels = edges.join(labels, "vst_cookie").groupBy("vst_user_id").agg(
-            F.min("component").alias("component")
-        )
-        new_labels = (
-            edges.join(user_labels, "vst_user_id")
-            .groupBy("vst_cookie")
-            .agg(F.min("component").alias("_c"))
-            .join(labels, "vst_cookie")
-            .select("vst_cookie", F.least("_c", "component").alias("component"), (F.col("_c") < F.col("component")).alias("_changed"))
-            .checkpoint()
-        )
-        labels = new_labels.select("vst_cookie", "component")
-        if new_labels.filter("_changed").isEmpty():
-            break
+    lowest = edges.groupBy("vst_user_id").agg(F.min("vst_cookie").alias("b"))
+    linked = connected_components(edges.join(lowest, "vst_user_id").select(F.col("vst_cookie").alias("a"), "b"))
+    labels = (
+        edges.select("vst_cookie").distinct()
+        .join(linked.withColumnRenamed("node", "vst_cookie"), "vst_cookie", "left")
+        .select("vst_cookie", F.coalesce("component", "vst_cookie").alias("component"))
+        .checkpoint()
+    )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_cookies"))
     users = edges.join(labels, "vst_cookie").groupBy("component").agg(
         F.countDistinct("vst_user_id").alias("n_users")
