@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlens.llm import packing, url_rules
+from pvlens.llm.near_duplicates import near_duplicates
 from pvlens.sources.tables import read_table
 
 
@@ -25,3 +26,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "padded_length"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shared word pairs, and the one that stays."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), words=2).drop("text_hash")
