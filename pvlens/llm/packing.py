@@ -59,7 +59,7 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int = END_ID) -> DataFram
         for batch in batches:
             for rows in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
                 ids = [
-                    np.concatenate((encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4"), end)) if text else end
+                    np.array([*encoding.encode_ordinary(text), end_id], "<u4") if text else end
                     for text in rows.column(1).to_pylist()
                 ]
                 sizes = np.array([len(x) for x in ids], np.int64)
