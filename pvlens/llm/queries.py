@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlens.llm import packing, url_rules
+from pvlens.llm.decontamination import benchmark_leaks
 from pvlens.llm.near_duplicates import near_duplicates
 from pvlens.sources.tables import read_table
 
@@ -31,3 +32,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near copies, by shared word pairs, and the one that stays."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), words=2).drop("text_hash")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, so that training on them would spoil the benchmark."""
+    return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).drop("text_hash")
