@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pvlens.llm import packing, url_rules
 from pvlens.llm.decontamination import benchmark_leaks
+from pvlens.llm.importance import resample
 from pvlens.llm.near_duplicates import near_duplicates
 from pvlens.sources.tables import read_table
 
@@ -37,3 +38,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, so that training on them would spoil the benchmark."""
     return benchmark_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")).drop("text_hash")
+
+
+def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that read like those reviewers want, with their importance."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")).drop("text_hash")
