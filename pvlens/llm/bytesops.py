@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed at once; temporary arrays take about forty times as much.
 PIECE_BYTES = 1 << 21
@@ -70,6 +71,19 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batches, column: str = "text", size: int = PIECE_BYTES):
+    """Cut Arrow batches into runs of rows with about ``size`` bytes of text; a longer text stands alone."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        begin = 0
+        while begin < batch.num_rows:
+            end = int(np.searchsorted(ends, (ends[begin - 1] if begin else 0) + size, "right"))
+            end = max(end, begin + 1)
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def _is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 

@@ -43,9 +43,9 @@ def _bucket_counts(labelled: DataFrame) -> DataFrame:
 
     def count(batches):
         totals = np.zeros((2, 2 * BUCKETS + 1), np.int64)
-        for batch in batches:
-            wanted = batch.column("wanted").to_numpy(zero_copy_only=False).astype(bool)
-            words, pairs, starts = _features(batch.column("text"))
+        for rows in bytesops.text_slices(batches):
+            wanted = rows.column("wanted").to_numpy(zero_copy_only=False).astype(bool)
+            words, pairs, starts = _features(rows.column("text"))
             of_wanted = np.repeat(wanted, np.diff(starts))
             for found in (words, pairs):
                 totals[0] += np.bincount(found[of_wanted], minlength=2 * BUCKETS + 1)
@@ -87,14 +87,13 @@ def log_ratio_rows(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``log_ratio`` of every row; without words the ratio is 0."""
 
     def score(batches):
-        for batch in batches:
-            for rows in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
-                words, pairs, starts = _features(rows.column("text"))
-                sums = np.concatenate(([0.0], np.cumsum(ratios[words] + ratios[pairs])))
-                yield pa.record_batch(
-                    [rows.column("doc_id"), rows.column("text_hash"), pa.array(np.diff(sums[starts]).round(6))],
-                    names=["doc_id", "text_hash", "log_ratio"],
-                )
+        for rows in bytesops.text_slices(batches):
+            words, pairs, starts = _features(rows.column("text"))
+            sums = np.concatenate(([0.0], np.cumsum(ratios[words] + ratios[pairs])))
+            yield pa.record_batch(
+                [rows.column("doc_id"), rows.column("text_hash"), pa.array(np.diff(sums[starts]).round(6))],
+                names=["doc_id", "text_hash", "log_ratio"],
+            )
 
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     return docs.mapInArrow(score, "doc_id long, text_hash long, log_ratio double")

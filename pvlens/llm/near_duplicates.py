@@ -84,12 +84,11 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _over_texts(docs: DataFrame, schema: str, columns, words: int) -> DataFrame:
-    """Apply ``columns(ids, sets)`` to a few hundred texts at a time."""
+    """Apply ``columns(rows, sets)`` to a few megabytes of text at a time."""
 
     def run(batches):
-        for batch in batches:
-            for rows in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                yield from columns(rows, shingle_sets(rows.column("text"), words))
+        for rows in bytesops.text_slices(batches):
+            yield from columns(rows, shingle_sets(rows.column("text"), words))
 
     return docs.mapInArrow(run, schema)
 

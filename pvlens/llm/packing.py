@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pvlens.session import scratch_path
+from pvlens.llm.bytesops import text_slices
+from pvlens.llm.stored import stored
 
 SEQUENCE_TOKENS = 2048
 #: Closes every document.
@@ -56,19 +57,18 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int = END_ID) -> DataFram
     def encode(batches):
         encoding, part, before = _encoding(ranks_path), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4")
-        for batch in batches:
-            for rows in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                ids = [
-                    np.array([*encoding.encode_ordinary(text), end_id], "<u4") if text else end
-                    for text in rows.column(1).to_pylist()
-                ]
-                sizes = np.array([len(x) for x in ids], np.int64)
-                ahead = before + np.cumsum(sizes) - sizes
-                before += int(sizes.sum())
-                yield pa.record_batch(
-                    [rows.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(ahead), pa.array(sizes), _id_rows(ids)],
-                    names=["doc_id", "part", "before", "n_tokens", "ids"],
-                )
+        for rows in text_slices(batches):
+            ids = [
+                np.array([*encoding.encode_ordinary(text), end_id], "<u4") if text else end
+                for text in rows.column("text").to_pylist()
+            ]
+            sizes = np.array([len(x) for x in ids], np.int64)
+            ahead = before + np.cumsum(sizes) - sizes
+            before += int(sizes.sum())
+            yield pa.record_batch(
+                [rows.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(ahead), pa.array(sizes), _id_rows(ids)],
+                names=["doc_id", "part", "before", "n_tokens", "ids"],
+            )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, part int, before long, n_tokens long, ids binary"
@@ -93,24 +93,23 @@ def concatenate_and_cut(tokens: DataFrame, length: int = SEQUENCE_TOKENS) -> Dat
     last_length = rest if rest and rest & (rest - 1) == 0 else length
 
     def cut(batches):
-        for batch in batches:
-            for rows in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                first = np.array([base[p] for p in rows.column("part").to_pylist()], np.int64) + rows.column("before").to_numpy()
-                size = rows.column("n_tokens").to_numpy()
-                count = (first + size - 1) // length - first // length + 1
-                row = np.repeat(np.arange(len(first)), count)
-                sequence = first[row] // length + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                begin = np.maximum(first[row], sequence * length)
-                stop = np.minimum((first + size)[row], (sequence + 1) * length)
-                ids = [np.frombuffer(x.as_buffer(), "<u4") for x in rows.column("ids")]
-                start = begin - first[row]
-                pieces = [ids[r][a:b] for r, a, b in zip(row, start, stop - first[row])]
-                padded = np.where(sequence == grand_total // length, last_length, length)
-                yield pa.record_batch(
-                    [rows.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(stop - begin), _id_rows(pieces),
-                     pa.array(size[row]), pa.array(sequence), pa.array(begin - sequence * length), pa.array(padded)],
-                    names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "padded_length"],
-                )
+        for rows in text_slices(batches, "ids", 1 << 22):
+            first = np.array([base[p] for p in rows.column("part").to_pylist()], np.int64) + rows.column("before").to_numpy()
+            size = rows.column("n_tokens").to_numpy()
+            count = (first + size - 1) // length - first // length + 1
+            row = np.repeat(np.arange(len(first)), count)
+            sequence = first[row] // length + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            begin = np.maximum(first[row], sequence * length)
+            stop = np.minimum((first + size)[row], (sequence + 1) * length)
+            ids = [np.frombuffer(x.as_buffer(), "<u4") for x in rows.column("ids")]
+            start = begin - first[row]
+            pieces = [ids[r][a:b] for r, a, b in zip(row, start, stop - first[row])]
+            padded = np.where(sequence == grand_total // length, last_length, length)
+            yield pa.record_batch(
+                [rows.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(stop - begin), _id_rows(pieces),
+                 pa.array(size[row]), pa.array(sequence), pa.array(begin - sequence * length), pa.array(padded)],
+                names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "padded_length"],
+            )
 
     return tokens.mapInArrow(
         cut,
@@ -126,6 +125,4 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, length: int =
     under ``spark.checkpoint.dir``, so a lost executor costs no second tokenising.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    path = scratch_path(docs.sparkSession, "tokens")
-    tokenize(docs, ranks_path).write.parquet(path)
-    return concatenate_and_cut(docs.sparkSession.read.parquet(path), length)
+    return concatenate_and_cut(stored(tokenize(docs, ranks_path), "tokens"), length)

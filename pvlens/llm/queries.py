@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pvlens.llm import packing, url_rules
 from pvlens.llm.decontamination import benchmark_leaks
 from pvlens.llm.importance import resample
+from pvlens.llm.language_model import score_texts
 from pvlens.llm.near_duplicates import near_duplicates
 from pvlens.sources.tables import read_table
 
@@ -43,3 +44,9 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that read like those reviewers want, with their importance."""
     return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")).drop("text_hash")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model learned from six sevenths of them, picked by a checksum of the id."""
+    sevenths = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
+    return score_texts(read_table(spark, tables_dir, "documents"), sevenths == 2)
