@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvlens.llm import packing, url_rules
+from pvlens.llm import packing, url_rules, warc
 from pvlens.llm.decontamination import benchmark_leaks
 from pvlens.llm.importance import resample
 from pvlens.llm.language_model import score_texts
 from pvlens.llm.near_duplicates import near_duplicates
+from pvlens.session import scratch_path
 from pvlens.sources.tables import read_table
 
 
@@ -50,3 +51,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under a model learned from six sevenths of them, picked by a checksum of the id."""
     sevenths = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7
     return score_texts(read_table(spark, tables_dir, "documents"), sevenths == 2)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every page in WARC archives and list what the archives hold."""
+    folder = scratch_path(spark, "warc")
+    warc.write_warc(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read_warc(spark, folder).drop("url", "payload")
