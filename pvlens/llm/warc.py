@@ -8,8 +8,8 @@ only those, so what a lost task leaves behind is never read.
 
 from __future__ import annotations
 
-import gzip
 import hashlib
+import io
 import math
 import uuid
 import zlib
@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvlens.llm.bytesops import text_slices
 from pvlens.llm.ranges import range_bounds, range_number
 from pvlens.llm.stored import broadcast_if_small, stored
 
@@ -30,6 +31,8 @@ LEAST_SHARDS = 64
 FILE_BYTES = 1 << 27
 #: Payloads from this size on are stored once; repeats refer to the first.
 REVISIT_BYTES = 100
+#: Higher levels take half as long again for files two hundredths smaller.
+COMPRESSION = 3
 DATE = "1970-01-01T00:00:00Z"
 
 
@@ -72,7 +75,7 @@ class _Shard:
             self.temporary = f"{self.path}/_temporary/{uuid.uuid4().hex}"
             self.files.create_dir(f"{self.path}/_temporary", recursive=True)
             self.stream, self.size, self.records, self.digest = self.files.open_output_stream(self.temporary, compression=None), 0, 0, hashlib.sha256()
-        packed = zlib.compress(record, 6, 31)
+        packed = zlib.compress(record, COMPRESSION, 31)
         self.stream.write(packed)
         self.digest.update(packed)
         self.size += len(packed)
@@ -112,9 +115,9 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, fi
 
     def write(batches):
         shard, done = None, []
-        for batch in batches:
-            for row in range(batch.num_rows):
-                page_id, url, payload, digest, refers_to, number = (batch.column(c)[row].as_py() for c in ("page_id", "url", "payload", "digest", "refers_to", "shard"))
+        for rows in text_slices(batches, "payload"):
+            columns = ("page_id", "url", "payload", "digest", "refers_to", "shard")
+            for page_id, url, payload, digest, refers_to, number in zip(*(rows.column(c).to_pylist() for c in columns)):
                 if shard is None or shard.shard != number or shard.size >= file_bytes:
                     if shard is not None:
                         done.append(shard.close())
@@ -131,8 +134,21 @@ def write_warc(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, fi
     return spark.read.parquet(f"{folder}/manifest")
 
 
+def _members(packed):
+    """Decompress a stream of gzip members, one at a time."""
+    member, parts = zlib.decompressobj(31), []
+    while data := member.unused_data or packed.read(1 << 20):
+        if member.eof:
+            member, parts = zlib.decompressobj(31), []
+        parts.append(member.decompress(data))
+        if member.eof:
+            yield io.BytesIO(b"".join(parts))
+    if parts and not member.eof:
+        raise ValueError("the archive ends within a record")
+
+
 def _records(stream):
-    """Headers and block of every record in a decompressed stream."""
+    """Headers and block of every record in one member."""
     while line := stream.readline():
         if line != b"WARC/1.1\r\n":
             raise ValueError(f"not the start of a record: {line[:80]!r}")
@@ -174,9 +190,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for name in batch.column("file").to_pylist():
                 files, path = fs.FileSystem.from_uri(folder)
-                with files.open_input_stream(f"{path}/{name}", compression=None) as packed, gzip.GzipFile(fileobj=packed) as stream:
+                with files.open_input_stream(f"{path}/{name}", compression=None) as packed:
                     rows, held = [], 0
-                    for headers, block in _records(stream):
+                    for headers, block in (record for member in _members(packed) for record in _records(member)):
                         rows.append(parse(headers, block))
                         held += len(block)
                         if held > 1 << 22:
