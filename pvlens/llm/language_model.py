@@ -5,8 +5,9 @@ share of the class.  Frequent words are classes of their own; others are grouped
 their first two bytes.  A softmax over the classes adds up weights for the previous
 word, the one before it (a skip) and both together, each hashed into a fixed table.
 Every round adds up, over its own part of the training texts, how often a class
-followed a context and how often the model expected it, and moves the weights by the
-difference on the log scale.  The rounds together read each training text once.
+followed a context and how often the model expected it, and moves one of the three
+weight tables by the difference on the log scale.  The rounds together read each
+training text once.
 
 Word counts cover all training texts.  The most frequent words go to every task; the
 others are looked up in a join, so the vocabulary may outgrow any one machine.
@@ -23,17 +24,16 @@ from pvlens.llm import bytesops
 from pvlens.llm.importance import kth_largest
 from pvlens.llm.stored import stored
 
-CLASSES = 64
+CLASSES = 32
 #: Words with a class of their own; one more is the end of a text.
-FREQUENT = 31
+FREQUENT = 15
 #: Rows of each weight table.
 CONTEXTS = 4096
 ROUNDS = 6
-RATE = 0.5
 #: Words whose counts every task holds.
 COMMON_WORDS = 1 << 18
 #: Tokens scored at once.
-CHUNK = 1 << 14
+CHUNK = 1 << 15
 END = np.uint64(1)
 _END_CLASS = FREQUENT
 
@@ -59,7 +59,7 @@ class Tokens:
         self.letters[~is_end] = lower(data[first].astype(np.int64)) * 256 + lower(second)
 
     def contexts(self) -> np.ndarray:
-        """Three weight-table rows for each token."""
+        """The row in each of the three weight tables for each token."""
         place = np.arange(len(self.words)) - np.repeat(self.starts[:-1], self.counts)
         one, two = np.zeros_like(self.words), np.zeros_like(self.words)
         one[1:] = self.words[:-1]
@@ -68,7 +68,7 @@ class Tokens:
         two[place < 2] = 0
         pair = bytesops.mix(one * np.uint64(3) + two)
         rows = [(bytesops.mix(x) >> np.uint64(40)).astype(np.int64) % CONTEXTS for x in (one, two, pair)]
-        return np.stack([r + i * CONTEXTS for i, r in enumerate(rows)])
+        return np.stack(rows)
 
 
 def _group_of(letters: np.ndarray) -> np.ndarray:
@@ -87,14 +87,13 @@ def _classes(tokens: Tokens, frequent: np.ndarray) -> np.ndarray:
     return classes
 
 
-def _log_softmax(rows: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores = weights[rows[0]]
-    for more in rows[1:]:
-        scores += weights[more]
-    scores += bias
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
+def _class_odds(rows: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of every class after each context, and their sum.  ``factors`` are the weights' exponentials."""
+    odds = np.take(factors[0], rows[0], axis=0)
+    more = np.empty_like(odds)
+    for table, row in zip(factors[1:], rows[1:]):
+        odds *= np.take(table, row, axis=0, out=more, mode="clip")
+    return odds, odds @ np.ones(CLASSES, np.float32)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -109,31 +108,29 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, letters long, count long").groupBy("word", "letters").agg(F.sum("count").alias("count"))
 
 
-def _gradient_sums(texts: DataFrame, weights: np.ndarray, bias: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Observed and expected class counts of every context, added up in a tree over the tasks."""
-    shared = texts.sparkSession.sparkContext.broadcast((weights, bias))
+def _gradient_sums(texts: DataFrame, factors: np.ndarray, table: int, frequent: np.ndarray) -> np.ndarray:
+    """Observed and expected class counts after every context of one table, added up in a tree over the tasks."""
+    shared = texts.sparkSession.sparkContext.broadcast(factors)
 
     def add_up(batches):
-        weights, bias = shared.value
-        sums = np.zeros((2, 3 * CONTEXTS, CLASSES), np.float32)
+        sums = np.zeros((2, CONTEXTS, CLASSES))
         for texts in bytesops.text_slices(batches):
             tokens = Tokens(texts.column("text"))
             classes, rows = _classes(tokens, frequent), tokens.contexts()
-            for table in rows:
-                sums[0] += np.bincount(table * CLASSES + classes, minlength=sums[0].size).reshape(sums[0].shape)
+            sums[0] += np.bincount(rows[table] * CLASSES + classes, minlength=sums[0].size).reshape(sums[0].shape)
             for at in range(0, len(classes), CHUNK):
                 part = rows[:, at : at + CHUNK]
-                expected = np.exp(_log_softmax(part, weights, bias))
-                for table in part:
-                    order = np.argsort(table, kind="stable")
-                    contexts, begin = np.unique(table[order], return_index=True)
-                    sums[1, contexts] += np.add.reduceat(expected[order], begin)
-        yield pa.record_batch([pa.array([sums.tobytes()], pa.binary())], names=["sums"])
-
-    found = texts.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums, np.float32))
+                part = part[:, np.argsort(part[table].astype(np.uint16), kind="stable")]
+                odds, total = _class_odds(part, shared.value)
+                odds /= total[:, None]
+                begin = np.flatnonzero(np.diff(part[table], prepend=-1))
+                sums[1, part[table, begin]] += np.add.reduceat(np.ascontiguousarray(odds.T), begin, axis=1).T
+        yield pa.record_batch([pa.array([sums.astype(np.float32).tobytes()], pa.binary())], names=["sums"])
+
+    found = texts.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums, np.float32).astype(np.float64))
     total = found.treeReduce(lambda a, b: a + b, depth=3)
     shared.unpersist()
-    return total.reshape(2, 3 * CONTEXTS, CLASSES).astype(np.float64)
+    return total.reshape(2, CONTEXTS, CLASSES)
 
 
 def _sorted_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -174,25 +171,28 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS) -> DataFrame:
     mass[: len(frequent)] += [counts_of[w] + 1 for w in frequent.tolist()]
     mass[_END_CLASS] += counts_of.get(int(END), 0) + 1
 
-    weights, bias = np.zeros((3 * CONTEXTS, CLASSES), np.float32), np.log(mass / mass.sum()).astype(np.float32)
+    weights = np.zeros((3, CONTEXTS, CLASSES))
+    weights[0] += np.log(mass / mass.sum())
+    factors = np.exp(weights).astype(np.float32)
     for turn in range(rounds if words else 0):
         part = training.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(rounds)) == turn).select("text")
-        seen, expected = _gradient_sums(part, weights, bias, frequent)
-        weights += (RATE * (np.log(seen + 1.0) - np.log(expected + 1.0))).astype(np.float32)
+        seen, expected = _gradient_sums(part, factors, turn % 3, frequent)
+        weights[turn % 3] += np.log(seen + 1) - np.log(expected + 1)
+        factors = np.exp(weights).astype(np.float32)
 
-    shared = docs.sparkSession.sparkContext.broadcast((weights, bias))
+    shared = docs.sparkSession.sparkContext.broadcast(factors)
     log_mass = np.log10(mass)
 
     def score(batches):
-        weights, bias = shared.value
         for rows in bytesops.text_slices(batches):
             tokens = Tokens(rows.column("text"))
             classes, contexts = _classes(tokens, frequent), tokens.contexts()
             model = np.empty(len(classes))
             for at in range(0, len(classes), CHUNK):
                 own = classes[at : at + CHUNK]
-                model[at : at + CHUNK] = _log_softmax(contexts[:, at : at + CHUNK], weights, bias)[np.arange(len(own)), own]
-            model = model / np.log(10) - log_mass[classes]
+                odds, total = _class_odds(contexts[:, at : at + CHUNK], shared.value)
+                model[at : at + CHUNK] = odds[np.arange(len(own)), own] / total
+            model = np.log10(model) - log_mass[classes]
             counts = np.zeros(len(classes), np.int64)
             if len(common):
                 at = np.minimum(np.searchsorted(common, tokens.words), len(common) - 1)

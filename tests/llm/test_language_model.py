@@ -44,11 +44,13 @@ def test_counts_and_scores(spark, monkeypatch, common):
     assert sum(r.score for r in apart) > sum(r.base_score for r in apart) + 0.1 * sum(r.n_tokens for r in apart)
 
 
-def test_classes_after_a_context_add_up_to_one():
+def test_class_odds_are_products_of_the_factors():
     rng = np.random.default_rng(1)
     rows = lm.Tokens(pa.array(["a b c d", None, "x"])).contexts()
-    found = lm._log_softmax(rows, rng.normal(size=(3 * lm.CONTEXTS, lm.CLASSES)).astype(np.float32), np.zeros(lm.CLASSES, np.float32))
-    assert np.allclose(np.exp(found).sum(axis=1), 1, atol=1e-4)
+    factors = rng.random((3, lm.CONTEXTS, lm.CLASSES)).astype(np.float32)
+    odds, total = lm._class_odds(rows, factors)
+    want = factors[0][rows[0]] * factors[1][rows[1]] * factors[2][rows[2]]
+    assert np.allclose(odds, want) and np.allclose(total, want.sum(axis=1), rtol=1e-5)
 
 
 def test_an_empty_table(spark):
