@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pvlens.llm import packing, url_rules, warc
 from pvlens.llm.decontamination import benchmark_leaks
+from pvlens.llm.fingerprints import fingerprints_with_edits
 from pvlens.llm.importance import resample
 from pvlens.llm.language_model import score_texts
 from pvlens.llm.near_duplicates import near_duplicates
@@ -58,3 +59,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = scratch_path(spark, "warc")
     warc.write_warc(read_table(spark, tables_dir, "pages"), folder)
     return warc.read_warc(spark, folder).drop("url", "payload")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how near it stays to a half-replaced copy and to the next document."""
+    found = fingerprints_with_edits(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+    )
