@@ -121,8 +121,8 @@ def kth_largest(values: DataFrame, k: int, at_once: int = 10_000) -> float:
     return low
 
 
-def resample(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
-    """The documents to keep: ``doc_id``, ``text_hash``, ``log_ratio`` and ``priority``, the ratio with its noise.
+def weigh(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+    """Every document's ``log_ratio``, its ``priority`` (the ratio with its noise) and whether it is ``kept``.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id``, ``quality`` and
     ``toxic``; other columns are left out.  The noise follows from id and text, so a
@@ -133,6 +133,10 @@ def resample(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATI
     uniform = (F.xxhash64("text_hash", "doc_id").cast("double") / 2.0**64 + 0.5) * (1 - 2.0**-50) + 2.0**-52
     scored = stored(scored.withColumn("priority", F.col("log_ratio") - F.log(-F.log(uniform))), "importance")
     k = scored.where(F.col("log_ratio") >= least_ratio).count()
-    if not k:
-        return scored.where("false")
-    return scored.where(F.col("priority") >= kth_largest(scored.select("priority"), k))
+    least = kth_largest(scored.select("priority"), k) if k else float("inf")
+    return scored.withColumn("kept", F.col("priority") >= least)
+
+
+def resample(docs: DataFrame, labels: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+    """The rows that :func:`weigh` keeps."""
+    return weigh(docs, labels, least_ratio).where("kept").drop("kept")

@@ -11,6 +11,7 @@ from pvlens.llm.fingerprints import fingerprints_with_edits
 from pvlens.llm.importance import resample
 from pvlens.llm.language_model import score_texts
 from pvlens.llm.near_duplicates import near_duplicates
+from pvlens.llm.repeated_passages import remove_repeats
 from pvlens.session import scratch_path
 from pvlens.sources.tables import read_table
 
@@ -68,3 +69,9 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint", "near_edited", "near_next",
     )
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a checksum of what is left without it."""
+    found = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
