@@ -34,9 +34,12 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit word."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 class Rolling:
@@ -52,12 +55,14 @@ class Rolling:
         """Hash of the bytes from ``start`` up to ``end``; equal bytes hash alike wherever they stand."""
         return mix((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
-    def windows(self, width: int) -> np.ndarray:
-        """Hash of every full window of ``width`` bytes."""
-        last = self.n - width + 1
-        if last <= 0:
-            return np.zeros(0, np.uint64)
-        return mix((self.sums[width:] - self.sums[:last]) * self.inverse[:last] + np.uint64(width))
+    def windows(self, width: int, first: int, last: int) -> np.ndarray:
+        """Hash of every window of ``width`` bytes that begins from ``first`` up to ``last``.
+
+        The high bits are as good as random, which is all that picking a smallest one needs.
+        """
+        found = self.sums[first + width : last + width] - self.sums[first:last]
+        found *= self.inverse[first:last]
+        return found
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

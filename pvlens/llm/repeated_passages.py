@@ -35,52 +35,80 @@ def _within(sorted_names: np.ndarray, names: np.ndarray) -> np.ndarray:
     return sorted_names[np.minimum(np.searchsorted(sorted_names, names), len(sorted_names) - 1)] == names
 
 
-def _runs(rolling: bytesops.Rolling, first: int, last: int, gram: int):
-    """Runs of neighbouring strings with one name, among those that begin from ``first`` up to ``last``.
-
-    Returns names, begins and ends, and the hashes of all grams with each string's name.
-    """
-    at = np.arange(first, last + LENGTH - gram)
-    grams = rolling.between(at, at + gram)
-    names = bytesops.sliding(grams, LENGTH - gram + 1, np.minimum)
-    begin = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
-    return names[begin], begin + first, np.append(begin[1:], len(names)) + first, grams, names
-
-
-def _doubled(grams: np.ndarray, names: np.ndarray, gram: int) -> np.ndarray:
-    """Names whose gram stands twice in a run, as in text with a short period: its strings may repeat each other."""
-    width = LENGTH - gram + 1
-    edge = np.zeros(width - 1, np.uint64)
-    chosen = grams[bytesops.sliding(np.concatenate((edge, names, edge)), width, np.maximum) == grams]
-    return np.unique(chosen[1:][chosen[1:] == chosen[:-1]])
-
-
-def _settle(rolling: bytesops.Rolling, levels: list[tuple[int, Names]]):
-    """Intervals of string starts: those settled as repeated, and those still open after ``levels``."""
-    repeated, open_ = [], [(0, rolling.n - LENGTH + 1)] if rolling.n >= LENGTH else []
-    for gram, (again, mixed) in levels:
-        still = []
-        for first, last in open_:
-            names, begin, end, *_ = _runs(rolling, first, last, gram)
-            found = np.flatnonzero(_within(again, names))
-            unclear = _within(mixed, names[found])
-            repeated += zip(begin[found[~unclear]].tolist(), end[found[~unclear]].tolist())
-            for a, b in zip(begin[found[unclear]].tolist(), end[found[unclear]].tolist()):
-                if still and still[-1][1] == a:
-                    still[-1] = (still[-1][0], b)
-                else:
-                    still.append((a, b))
-        open_ = still
-    return repeated, open_
-
-
-def _texts(batches, levels):
-    """Each row's batch, place, hashes and the names it is to be compared with."""
-    for rows in bytesops.text_slices(batches, "data"):
-        own = {gram: rows.column(names) for gram, names in levels if isinstance(names, str)}
-        for i, data in enumerate(rows.column("data")):
-            rolling = bytesops.Rolling(np.frombuffer(data.as_buffer(), np.uint8) if data.is_valid and len(data.as_buffer()) else np.zeros(0, np.uint8))
-            yield rows, i, rolling, [(gram, _own_names(own[gram][i]) if gram in own else names.value) for gram, names in levels]
+class _Slice:
+    """The texts of some rows in one run of bytes, and which string starts are still open or known to repeat."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.data, self.offsets = bytesops.text_bytes(rows.column("data"))
+        self.rolling = bytesops.Rolling(self.data)
+        starts = max(0, len(self.data) - LENGTH + 1)
+        short = np.zeros(len(self.data) + 1, np.int32)
+        np.add.at(short, np.maximum(self.offsets[1:] - LENGTH + 1, self.offsets[:-1]), 1)
+        np.add.at(short, self.offsets[1:], -1)
+        self.open = np.cumsum(short)[:starts] == 0
+        self.repeated = np.zeros(starts, bool)
+
+    def runs(self, gram: int):
+        """Runs of open neighbours with one name: names, begins, lengths, places, each place's name and all grams."""
+        grams = self.rolling.windows(gram, 0, max(0, len(self.data) - gram + 1)) if self.open.any() else np.zeros(0, np.uint64)
+        at = np.flatnonzero(self.open)
+        names = bytesops.sliding(grams, LENGTH - gram + 1, np.minimum)[at] if len(at) else grams[:0]
+        new = np.flatnonzero(np.concatenate(([True], (names[1:] != names[:-1]) | (np.diff(at) != 1)))[: len(at)])
+        return names[new], at[new], np.diff(np.append(new, len(at))), at, names, grams
+
+    def settle(self, gram: int, known: Names) -> None:
+        """Close the starts whose names are seen once or in equal surroundings only."""
+        again, mixed = known
+        names, _, lengths, at, *_ = self.runs(gram)
+        found = _within(again, names)
+        unclear = found.copy()
+        unclear[found] = _within(mixed, names[found])
+        self.repeated[at[np.repeat(found & ~unclear, lengths)]] = True
+        self.open = np.zeros(len(self.open), bool)
+        self.open[at[np.repeat(unclear, lengths)]] = True
+
+    def open_names(self, gram: int) -> tuple[np.ndarray, np.ndarray]:
+        """Names of the open strings, and a hash of the surroundings of each place.
+
+        A gram that stands twice in a run, as in text with a short period, gets two
+        further places: the run's strings may repeat each other.
+        """
+        names, begin, lengths, at, of_each, grams = self.runs(gram)
+        if gram == LENGTH:
+            return of_each, np.zeros(len(of_each), np.int64)
+        around = self.rolling.between(begin, begin + lengths + LENGTH - 1).view(np.int64)
+        edge = np.zeros(LENGTH - gram, np.uint64)
+        smallest = np.zeros(len(self.open), np.uint64)
+        smallest[at] = of_each
+        chosen = grams[bytesops.sliding(np.concatenate((edge, smallest, edge)), LENGTH - gram + 1, np.maximum) == grams] if len(at) else grams
+        double = np.unique(chosen[1:][chosen[1:] == chosen[:-1]])
+        return np.concatenate((names, double, double)), np.concatenate((around, np.zeros(len(double), np.int64), np.ones(len(double), np.int64)))
+
+    def without_repeats(self) -> list[pa.Array]:
+        """Each row's bytes left, and how many bytes it had, lost, and in how many runs."""
+        change = np.zeros(len(self.data) + 1, np.int32)
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], self.repeated, [False])).astype(np.int8)))
+        np.add.at(change, edges[::2], 1)
+        np.add.at(change, edges[1::2] + LENGTH - 1, -1)
+        gone = np.cumsum(change)[:-1] > 0
+        begins = gone & ~np.concatenate(([False], gone[:-1]))[: len(gone)]
+        inner = self.offsets[:-1][self.offsets[:-1] < len(gone)]
+        begins[inner] = gone[inner]
+        up_to = lambda marks: np.concatenate(([0], np.cumsum(marks)))[self.offsets]
+        lost, left = up_to(gone), self.data[~gone] if gone.any() else self.data
+        places = (self.offsets - lost).astype(np.int64)
+        kept = pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(left.tobytes())]).cast(pa.binary())
+        return [kept, *(pa.array(np.diff(x).astype(np.int64)) for x in (self.offsets, lost, up_to(begins)))]
+
+
+def _slices(batches, levels):
+    """Slices with every level applied.  Where texts have names of their own, each is a slice."""
+    own = [names for _, names in levels if isinstance(names, str)]
+    for rows in bytesops.text_slices(batches, "data", 0 if own else bytesops.PIECE_BYTES):
+        part = _Slice(rows)
+        for gram, names in levels:
+            part.settle(gram, _own_names(rows.column(names)[0]) if isinstance(names, str) else names.value)
+        yield rows, part
 
 
 def _own_names(value: pa.Scalar) -> Names:
@@ -92,34 +120,18 @@ def _own_names(value: pa.Scalar) -> Names:
 def _open_names(docs: DataFrame, levels, gram: int, by_row: bool) -> DataFrame:
     """Names of the strings that ``levels`` leave open, with how often and in which surroundings they occur."""
 
-    def rows_of(names, low, high, row):
-        order = np.argsort(names, kind="stable")
-        names, low, high = names[order], low[order], high[order]
-        begin = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
-        columns = [names[begin].view(np.int64), np.diff(np.append(begin, len(names))), np.minimum.reduceat(low, begin), np.maximum.reduceat(high, begin)]
-        return pa.record_batch([*map(pa.array, columns), pa.array(np.full(len(begin), row))], names=["name", "places", "low", "high", "row"])
-
     def find(batches):
-        parts, held = [], 0
-        for rows, i, rolling, known in _texts(batches, levels):
-            for first, last in _settle(rolling, known)[1]:
-                names, begin, end, grams, of_each = _runs(rolling, first, last, gram)
-                if gram == LENGTH:
-                    names, around = of_each, np.zeros(len(of_each), np.int64)
-                else:
-                    around = rolling.between(begin, end + LENGTH - 1).view(np.int64)
-                    double = _doubled(grams, of_each, gram)
-                    names = np.concatenate((names, double, double))
-                    around = np.concatenate((around, np.zeros(len(double), np.int64), np.ones(len(double), np.int64)))
-                parts.append((names, around))
-                held += len(names)
-            if parts and (by_row or held > 200_000):
-                names, around = (np.concatenate(p) for p in zip(*parts))
-                yield rows_of(names, around, around, rows.column("row")[i].as_py() if by_row else 0)
-                parts, held = [], 0
-        if parts:
-            names, around = (np.concatenate(p) for p in zip(*parts))
-            yield rows_of(names, around, around, 0)
+        if by_row:
+            batches = (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+        for rows, part in _slices(batches, levels):
+            names, around = part.open_names(gram)
+            order = np.argsort(names, kind="stable")
+            names, around = names[order], around[order]
+            begin = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1]))[: len(names)])
+            if len(begin):
+                row = rows.column("row")[0].as_py() if by_row else 0
+                columns = [names[begin].view(np.int64), np.diff(np.append(begin, len(names))), np.minimum.reduceat(around, begin), np.maximum.reduceat(around, begin)]
+                yield pa.record_batch([*map(pa.array, columns), pa.array(np.full(len(begin), row))], names=["name", "places", "low", "high", "row"])
 
     return docs.mapInArrow(find, "name long, places long, low long, high long, row long")
 
@@ -158,26 +170,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         levels.append((gram, names))
 
     def cut(batches):
-        made, source = [], None
-        for rows, i, rolling, known in _texts(batches, levels):
-            if source is not None and rows is not source:
-                yield batch_of(source, made)
-                made = []
-            source = rows
-            data = rows.column("data")[i].as_py() or b""
-            change = np.zeros(len(data) + 1, np.int32)
-            for first, last in _settle(rolling, known)[0]:
-                change[first] += 1
-                change[last + LENGTH - 1] -= 1
-            gone = np.cumsum(change[:-1]) > 0
-            kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if gone.any() else data
-            made.append((kept, len(data), int(gone.sum()), int(np.count_nonzero(gone[1:] & ~gone[:-1]) + gone[:1].sum())))
-        if made:
-            yield batch_of(source, made)
-
-    def batch_of(rows, made):
-        kept, *numbers = zip(*made)
-        return pa.record_batch([rows.column("document"), pa.array(kept, pa.binary()), *(pa.array(n, pa.int64()) for n in numbers)], names=["document", "kept", "n_bytes", "n_removed", "n_spans"])
+        for rows, part in _slices(batches, levels):
+            yield pa.record_batch([rows.column("document"), *part.without_repeats()], names=["document", "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = T.StructType([kind, *(T.StructField(n, t) for n, t in (("kept", T.BinaryType()), ("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType())))])
     return docs.mapInArrow(cut, schema)
