@@ -45,11 +45,13 @@ def _session_views(spark: SparkSession, tables_dir: str, gap_s: int, columns: li
         "vst_cookie", F.col("log_time").alias("t"), *columns,
         F.floor(F.col("log_time") / SESSION_BUCKET_S).alias("k"),
     ).checkpoint()
+    # Sessions depend on the seconds alone: a crawler's many views in one second are one row here.
+    seconds = views.select("vst_cookie", "k", "t").distinct()
     in_bucket = Window.partitionBy("vst_cookie", "k").orderBy("t")
-    bucket_last = views.groupBy("vst_cookie", "k").agg(F.max("t").alias("_prev_bucket_t"))
+    bucket_last = seconds.groupBy("vst_cookie", "k").agg(F.max("t").alias("_prev_bucket_t"))
     prev_bucket = bucket_last.select("vst_cookie", (F.col("k") + 1).alias("k"), "_prev_bucket_t")
     flagged = (
-        views.withColumn("_prev_t", F.lag("t").over(in_bucket))
+        seconds.withColumn("_prev_t", F.lag("t").over(in_bucket))
         .join(prev_bucket, ["vst_cookie", "k"], "left")
         .withColumn("_prev", F.coalesce("_prev_t", "_prev_bucket_t"))
         .withColumn("_start", F.col("_prev").isNull() | (F.col("t") - F.col("_prev") > gap_s))
@@ -60,9 +62,10 @@ def _session_views(spark: SparkSession, tables_dir: str, gap_s: int, columns: li
     last_start = flagged.groupBy("vst_cookie", "k").agg(F.max(F.when(F.col("_start"), F.col("t"))).alias("_ls"))
     earlier = Window.partitionBy("vst_cookie").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     carried = last_start.withColumn("_carried", F.max("_ls").over(earlier)).select("vst_cookie", "k", "_carried")
-    return flagged.join(carried, ["vst_cookie", "k"], "left").withColumn(
-        "_session", F.coalesce("_start_in_bucket", "_carried")
+    sessions = flagged.join(carried, ["vst_cookie", "k"], "left").select(
+        "vst_cookie", "t", F.coalesce("_start_in_bucket", "_carried").alias("_session")
     )
+    return views.join(sessions, ["vst_cookie", "t"])
 
 
 def cookie_sessions(spark: SparkSession, tables_dir: str, gap_s: int = SESSION_GAP_S) -> DataFrame:

@@ -138,9 +138,7 @@ class BatchCounter:
         n = seen.get["n"]
         print(f"batch {batch_id}: {n} rows", flush=True)
         spark = batch.sparkSession
-        spark.createDataFrame([(batch_id, n)], "batch_id BIGINT, n_rows BIGINT").write.mode("append").parquet(
-            self.log_path
-        )
+        spark.createDataFrame([(n,)], "n_rows BIGINT").write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
 
 
 def batch_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,8 +167,7 @@ class PartitionLedger:
             F.min("offset").alias("min_offset"),
             F.max("offset").alias("max_offset"),
         )
-        out = per_partition.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
-        out.write.mode("append").parquet(self.log_path)
+        per_partition.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
 
 
 def stream_bounded_batches(spark: SparkSession, tables_dir: str, interval_seconds: int = 5,
@@ -188,7 +185,7 @@ def stream_bounded_batches(spark: SparkSession, tables_dir: str, interval_second
     jobs.start_stream(spark, source, ledger, f"{root}/checkpoint", None, "bounded").awaitTermination()
     return spark.read.schema(
         "batch_id BIGINT, partition INT, n_records BIGINT, min_offset BIGINT, max_offset BIGINT"
-    ).parquet(ledger.log_path)
+    ).parquet(ledger.log_path).select("batch_id", "partition", "n_records", "min_offset", "max_offset")
 
 
 def _scored_records(spark, tables_dir, as_of):
@@ -259,12 +256,16 @@ def append_dt_partition(spark: SparkSession, tables_dir: str, dt_value: str | No
     return stored.select("log_version", "vst_cookie", "page_pv_id", "is_abnormal", "business", "dt")
 
 
-def dedupe_redelivered_stream(spark: SparkSession, tables_dir: str, window_s: int = 600) -> DataFrame:
-    """Parsed lines read as a stream, with copies redelivered within ``window_s`` seconds dropped."""
+def dedupe_redelivered_stream(spark: SparkSession, tables_dir: str, window_s: int = 600,
+                              source: MessageSource | None = None) -> DataFrame:
+    """Parsed lines read as a stream, with copies redelivered within ``window_s`` seconds dropped.
+
+    ``source`` replaces the stored messages, for instance to deliver them in other batches.
+    """
     from pvlens.streaming.operators import dedupe_redelivered
 
     root = scratch_path(spark, "dedupe-stream")
-    stream = jobs.parsed_stream(MessageSource(path=message_files(tables_dir)).read_stream(spark))
+    stream = jobs.parsed_stream((source or MessageSource(path=message_files(tables_dir))).read_stream(spark))
     query = (
         dedupe_redelivered(stream, window_s)
         .writeStream.format("parquet")
@@ -279,12 +280,12 @@ def dedupe_redelivered_stream(spark: SparkSession, tables_dir: str, window_s: in
     return spark.read.schema(DEDUPE_OUTPUT).parquet(f"{root}/table")
 
 
-def hourly_views_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_views_watermarked(spark: SparkSession, tables_dir: str, source: MessageSource | None = None) -> DataFrame:
     """Views per event hour from a stream: accepted within two hours of the hour's end, else late."""
     from pvlens.streaming.operators import hourly_totals, hourly_view_increments
 
     root = scratch_path(spark, "hourly")
-    stream = jobs.parsed_stream(MessageSource(path=message_files(tables_dir)).read_stream(spark))
+    stream = jobs.parsed_stream((source or MessageSource(path=message_files(tables_dir))).read_stream(spark))
     query = (
         hourly_view_increments(stream)
         .writeStream.format("parquet")

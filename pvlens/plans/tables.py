@@ -10,6 +10,7 @@ rerun replaces rather than doubles.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +40,7 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str, path: str |
     """Store every unusable message with its reason by broker day; return the quarantine rows."""
     path = path or f"{scratch_path(spark, 'quarantine')}/table"
     rejected = parse.quarantine_rows(read_messages(spark, tables_dir))
-    rejected.withColumn("day", timestamp_to_date(F.col("timestamp"))).write.mode("append").partitionBy("day").parquet(
-        path
-    )
+    _overwrite_partitions(rejected.withColumn("day", timestamp_to_date(F.col("timestamp"))), path, "day")
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).drop("day")
 
 
@@ -72,7 +71,9 @@ def merge_by_pv_id(rows: DataFrame, path: str, n_buckets: int = DETAIL_KEY_BUCKE
         touched = incoming.select("bucket").distinct()
         current = current.join(F.broadcast(touched), "bucket", "left_semi").select(*incoming.columns)
         combined = incoming.unionByName(current)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         combined = incoming
     order = ["timestamp", "partition", "offset"]
     others = [c for c in UPSERT_COLUMNS if c not in order and c != "page_pv_id"]

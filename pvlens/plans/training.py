@@ -42,8 +42,9 @@ def _majority(train: DataFrame) -> float:
 
 
 def _save(meta: DataFrame, nodes: DataFrame, store_dir: str) -> None:
-    meta.write.mode("append").parquet(f"{store_dir}/model_meta")
-    nodes.write.mode("append").parquet(f"{store_dir}/model_nodes")
+    """Store one model; training it again replaces its rows and leaves other models alone."""
+    for name, rows in (("model_nodes", nodes), ("model_meta", meta)):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("model_path").parquet(f"{store_dir}/{name}")
 
 
 def train_segment_forest(spark: SparkSession, tables_dir: str, num_trees: int = 20,

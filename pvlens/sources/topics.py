@@ -53,7 +53,8 @@ class MessageSource:
 
     def read_batch(self, spark: SparkSession) -> DataFrame:
         if self.kafka:
-            opts = {k: v for k, v in self.kafka.items() if k != "startingOffsets"}
+            # A table cannot start at the topic's end; any other start position holds for it too.
+            opts = {k: v for k, v in self.kafka.items() if (k, v) != ("startingOffsets", "latest")}
             return decode_kafka(spark.read.format("kafka").options(**opts).load())
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 

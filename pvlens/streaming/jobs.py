@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pvlens.functions.text import timestamp_to_date
 from pvlens.operators.detail import Lookups, conform_to_schema, message_key, ods_to_detail, record_json
 from pvlens.operators.features import with_slots
 from pvlens.operators.parse import drop_null_messages, drop_unparsed, keep_unparsed_as_blank, parse_messages
@@ -80,7 +81,7 @@ def wall_clock() -> Callable[[DataFrame, int], dt.date]:
 def batch_day_clock() -> Callable[[DataFrame, int], dt.date]:
     """The UTC day of the batch's earliest broker timestamp."""
     def clock(batch: DataFrame, batch_id: int):
-        row = batch.agg(F.min(F.to_date(F.col("timestamp"))).alias("d")).collect()[0]
+        row = batch.agg(F.min(timestamp_to_date(F.col("timestamp"))).alias("d")).collect()[0]
         return row["d"]
     return clock
 
@@ -193,7 +194,7 @@ class RefreshingScorer:
         wap, pc = models[store.WAP_FOREST], models[store.PC_FOREST]
         slotted = with_slots(enrich_user_agents(rows, self.rules))
         out = slotted.select(
-            "partition", "offset", F.to_date(F.col("timestamp")).alias("day"),
+            "partition", "offset", timestamp_to_date(F.col("timestamp")).alias("day"),
             F.lit(wap.path).alias("wap_model_path"), F.lit(pc.path).alias("pc_model_path"),
             segment_score(F.col("business"), wap, pc).alias("is_abnormal"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),

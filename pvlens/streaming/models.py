@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pvlens.sources import models as store
 
@@ -68,12 +69,26 @@ class ModelTracker:
             return None
         return rows or None
 
+    def _resume(self, batch_id: int) -> None:
+        """Load the models of the last batch before this one, if the job ran before."""
+        try:
+            log = self.spark.read.schema(f"{LOG_SCHEMA}, batch_id BIGINT").parquet(self.log_path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        last = log.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self.loaded = self._load_all({r["kind"]: r["model_path"] for r in self._recorded(last)})
+
     def for_batch(self, batch_id: int, clock, batch_dt: str | None = None) -> tuple[dict, str | None]:
         """The models (by kind) and ``dt`` for a batch: as recorded, else chosen now and recorded."""
         recorded = self._recorded(batch_id)
         if recorded:
             self.loaded = self._load_all({r["kind"]: r["model_path"] for r in recorded})
             return dict(self.loaded), recorded[0]["dt"]
+        if not self.loaded:
+            self._resume(batch_id)
         if not self.loaded:
             self.start(clock)
         else:
