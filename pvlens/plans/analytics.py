@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pvlens.functions.features import IP_SCALE, SENTINEL
 from pvlens.functions.text import timestamp_to_date
 from pvlens.operators import graphs
+from pvlens.operators.parse import drop_unparsed, parse_messages
 from pvlens.operators.scoring import segment_score, tree_score_expression
-from pvlens.plans.inputs import DEFAULT_AS_OF, feature_rows, load_model_set, parsed_lines, segment_of
+from pvlens.plans.inputs import DEFAULT_AS_OF, feature_rows, load_model_set, page_views, parsed_lines, segment_of
 from pvlens.plans.reports import _with_previous_day, deduped_views
 from pvlens.schemas import FEATURE_SLOTS
 from pvlens.session import checkpoint_root
+from pvlens.sources.tables import read_messages
 
 SESSION_GAP_S = 1800
 # Half-hour buckets: a view's predecessor within the gap lies in its own bucket or the one before.
@@ -29,19 +31,22 @@ BURST_STEP_S = 60
 IP_SENTINEL = SENTINEL / IP_SCALE
 
 
-def _timed_views(spark, tables_dir, columns):
-    views = deduped_views(spark, tables_dir, ["vst_cookie", "log_time", *columns])
+def _timed(views):
     return views.filter(F.col("vst_cookie").isNotNull() & F.col("log_time").isNotNull())
 
 
-def _session_views(spark: SparkSession, tables_dir: str, gap_s: int, columns: list[str]) -> DataFrame:
+def _timed_views(spark, tables_dir, columns):
+    return _timed(deduped_views(spark, tables_dir, ["vst_cookie", "log_time", *columns]))
+
+
+def _session_views(views: DataFrame, gap_s: int, columns: list[str]) -> DataFrame:
     """Every timed view with ``t`` (its event second) and ``_session`` (its session's start second)."""
     if gap_s > SESSION_BUCKET_S:
         raise ValueError("the gap may not exceed the bucket width")
     # Materialised once (narrow, in the shared checkpoint folder): every branch
     # below reads it instead of re-parsing and re-de-duplicating the messages.
-    checkpoint_root(spark)
-    views = _timed_views(spark, tables_dir, columns).select(
+    checkpoint_root(views.sparkSession)
+    views = views.select(
         "vst_cookie", F.col("log_time").alias("t"), *columns,
         F.floor(F.col("log_time") / SESSION_BUCKET_S).alias("k"),
     ).checkpoint()
@@ -70,7 +75,7 @@ def _session_views(spark: SparkSession, tables_dir: str, gap_s: int, columns: li
 
 def cookie_sessions(spark: SparkSession, tables_dir: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """One row per cookie session: views more than ``gap_s`` seconds apart start a new one."""
-    sessions = _session_views(spark, tables_dir, gap_s, ["page_url"])
+    sessions = _session_views(_timed_views(spark, tables_dir, ["page_url"]), gap_s, ["page_url"])
     out = sessions.groupBy("vst_cookie", "_session").agg(
         F.min("t").alias("_first"), F.max("t").alias("_last"),
         F.count(F.lit(1)).alias("n_views"), F.countDistinct("page_url").alias("n_pages"),
@@ -85,48 +90,35 @@ def cookie_sessions(spark: SparkSession, tables_dir: str, gap_s: int = SESSION_G
 
 
 def session_length_by_segment(spark: SparkSession, tables_dir: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
-    """Per traffic segment: how long sessions last and how many views they hold.
-
-    A session belongs to the segment of its first view (the earliest, ties broken
-    by segment name).  Scripted traffic shows up as many one-view sessions or as
-    long sessions with many views; ``flagged_session_share`` says how many of the
-    segment's sessions the upstream flag touched at all.  Quartiles are
-    approximate (mergeable sketches), so a segment holding most sessions never
-    gathers its values in one task.
+    """How long sessions last and how many views they hold, per traffic segment and upstream flag.
+
+    Reads both stored topic segments, as a session may span them.  A session belongs to
+    the segment of most of its views (ties: the first by name) and is flagged if any view
+    is.  Scripted traffic that the flag misses shows as many one-view sessions, or long
+    ones with many views, among the unflagged.  Percentiles are exact values that occur,
+    over sessions of two views or more.
     """
-    views = _session_views(spark, tables_dir, gap_s, ["is_abnormal", "business"])
-    views = views.withColumns(
-        {
-            "segment": segment_of(F.col("business")),
-            "_flag": F.coalesce(F.col("is_abnormal") == 1.0, F.lit(False)).cast("int"),
-        }
-    )
-    per_session = views.groupBy("vst_cookie", "_session").agg(
-        F.min(F.struct("t", "segment"))["segment"].alias("segment"),
-        F.count(F.lit(1)).alias("n_views"),
-        (F.max("t") - F.min("t")).cast("bigint").alias("duration_s"),
-        F.max("_flag").alias("_any_flag"),
-    )
-    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    out = per_session.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("n_sessions"),
-        F.sum("n_views").alias("n_views"),
-        F.avg("n_views").alias("mean_views_per_session"),
-        F.avg("duration_s").alias("mean_duration_s"),
-        F.percentile_approx("n_views", quartiles, 10000).alias("_vq"),
-        F.percentile_approx("duration_s", quartiles, 10000).alias("_dq"),
-        F.max("duration_s").alias("max_duration_s"),
-        F.count(F.when(F.col("n_views") == 1, F.lit(1))).alias("n_single_view"),
-        F.sum("_any_flag").alias("n_flagged_sessions"),
-    )
-    return out.select(
-        "segment", "n_sessions", "n_views", "mean_views_per_session",
-        F.col("_vq")[0].alias("views_p25"), F.col("_vq")[1].alias("views_p50"), F.col("_vq")[2].alias("views_p75"),
-        "mean_duration_s",
-        F.col("_dq")[0].alias("duration_p25_s"), F.col("_dq")[1].alias("duration_p50_s"),
-        F.col("_dq")[2].alias("duration_p75_s"), "max_duration_s",
-        (F.col("n_single_view") / F.col("n_sessions")).alias("single_view_share"),
-        (F.col("n_flagged_sessions") / F.col("n_sessions")).alias("flagged_session_share"),
+    columns = ["vst_cookie", "log_time", "is_abnormal", "business"]
+    stored = (read_messages(spark, tables_dir, name) for name in ("pv_messages", "pv_messages_next"))
+    parsed = drop_unparsed(parse_messages(next(stored)).unionByName(parse_messages(next(stored))))
+    views = _session_views(_timed(page_views(parsed, columns)), gap_s, ["is_abnormal", "business"])
+    sessions = (
+        views.groupBy("vst_cookie", "_session", segment_of(F.col("business")).alias("segment"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last"),
+             F.max(F.coalesce(F.col("is_abnormal") == 1.0, F.lit(False))).alias("flagged"))
+        .groupBy("vst_cookie", "_session")
+        .agg(F.min(F.struct(-F.col("n"), "segment"))["segment"].alias("segment"), F.max("flagged").alias("flagged"),
+             F.sum("n").alias("views"), (F.max("last") - F.min("first")).cast("bigint").alias("dur"))
+    )
+    several = F.col("views") > 1
+    measures = [
+        F.expr(f"percentile_disc({q / 100}) WITHIN GROUP (ORDER BY CASE WHEN views > 1 THEN {c} END)").cast("bigint").alias(f"{c}_p{q}")
+        for c in ("dur", "views") for q in (50, 90, 99)
+    ]
+    measures[3:3] = [F.max(F.when(several, F.col("dur"))).alias("dur_max")]
+    return sessions.groupBy("segment", "flagged").agg(
+        F.count(F.lit(1)).alias("n_sessions"), F.count(F.when(~several, 1)).alias("n_single"), *measures,
+        F.max(F.when(several, F.col("views"))).alias("views_max"),
     )
 
 

@@ -82,13 +82,8 @@ def enrich_source_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ods_to_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Wide detail rows (67 columns) with partition and offset, one per parsed line."""
-    return project_wide(detail_rows(spark, tables_dir), keep=COORDS)
-
-
 def project_wide_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 67-column wide detail record."""
+    """The wide detail record (67 columns) of every parsed line, with partition and offset."""
     return project_wide(detail_rows(spark, tables_dir), keep=COORDS)
 
 

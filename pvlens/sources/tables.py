@@ -35,9 +35,9 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw message table with the broker's seven-column schema."""
-    return spread_small_scan(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "pv_messages")))
+def read_messages(spark: SparkSession, tables_dir: str, name: str = "pv_messages") -> DataFrame:
+    """A raw message table with the broker's seven-column schema."""
+    return spread_small_scan(spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, name)))
 
 
 def read_lookups(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

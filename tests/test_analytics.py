@@ -132,3 +132,51 @@ def test_feature_stats_cover_every_row_and_slot(spark, odd_dir):
     assert stats.agg(F.sum("n_rows")).collect()[0][0] == 8 * n_lines
     drift = analytics.feature_sentinel_drift(spark, odd_dir)
     assert drift.filter(F.col("n_sentinel") > F.col("n_rows")).count() == 0
+
+
+def test_views_at_one_second_stay_together(spark):
+    """The rows are made up for the test: one second holds far more views than the others."""
+    from pvlens.plans.analytics import _session_views
+
+    times = [100] + [5000] * 400 + [5600, 9000]
+    views = spark.createDataFrame([("c", t) for t in times], "vst_cookie string, log_time long").repartition(7)
+    got = _session_views(views, 1800, []).groupBy("_session").count().collect()
+    assert sorted(map(tuple, got)) == [(100, 1), (5000, 401), (9000, 1)]
+
+
+def test_session_lengths_match_brute_force(spark, small_dir):
+    import math
+
+    from pvlens.operators.parse import drop_unparsed, parse_messages
+    from pvlens.plans.inputs import page_views
+    from pvlens.sources.tables import read_messages
+
+    rows = read_messages(spark, small_dir).unionByName(read_messages(spark, small_dir, "pv_messages_next"))
+    views = page_views(drop_unparsed(parse_messages(rows)), ["vst_cookie", "log_time", "is_abnormal", "business"]).toPandas()
+    views = views[views.vst_cookie.notna() & views.log_time.notna()].sort_values("log_time")
+    groups: dict = {}
+    for _, mine in views.groupby("vst_cookie"):
+        session = (mine.log_time.diff() > 1800).cumsum()
+        for _, part in mine.groupby(session):
+            names = part.business.fillna("").str.strip(" ").str.lower().replace("", "unknown").value_counts()
+            segment = min(names[names == names.max()].index)
+            groups.setdefault((segment, bool((part.is_abnormal == 1.0).any())), []).append((len(part), int(part.log_time.iloc[-1] - part.log_time.iloc[0])))
+
+    def quantile(values, q):
+        return sorted(values)[math.ceil(len(values) * q / 100) - 1] if values else None
+
+    want = {}
+    for key, sessions in groups.items():
+        long = [s for s in sessions if s[0] > 1]
+        durations, counts = [s[1] for s in long], [s[0] for s in long]
+        want[key] = (len(sessions), len(sessions) - len(long), *(quantile(durations, q) for q in (50, 90, 99, 100)), *(quantile(counts, q) for q in (50, 90, 99, 100)))
+    got = analytics.session_length_by_segment(spark, small_dir)
+    assert got.columns[2:] == ["n_sessions", "n_single", "dur_p50", "dur_p90", "dur_p99", "dur_max", "views_p50", "views_p90", "views_p99", "views_max"]
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got.collect()} == want
+
+
+def test_wide_record_has_a_row_for_each_parsed_line(spark, small_dir):
+    from pvlens.plans import detail, staging
+
+    wide = detail.project_wide_detail(spark, small_dir)
+    assert len(wide.columns) == 69 and wide.count() == staging.drop_unparsed_lines(spark, small_dir).count()
