@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pvlens.operators.graphs import chain_roots
+from pvlens.llm.stored import stored
 
 _MARKS = r"^(?:>[ \t]?)+"
 
@@ -64,6 +64,29 @@ def answered_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def first_messages(replies: DataFrame) -> DataFrame:
+    """``message_id``, ``reply_to``, the ``root`` its replies lead back to, and the ``depth`` below it.
+
+    Every round doubles how far back each message looks.  Messages that answer each
+    other in a circle, as repeated ids can make them, are roots.
+    """
+    answers = F.col("reply_to").isNotNull()
+    links = stored(replies.select("*", F.coalesce("reply_to", "message_id").alias("root"), F.when(answers, 1).otherwise(0).alias("depth")), "replies")
+    moving = None
+    while True:
+        above = links.select(F.col("message_id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
+        links = stored(links.join(above, "root").select("message_id", "reply_to", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "more"), "replies")
+        before, moving = moving, links.where("more > 0").count()
+        if moving in (0, before):
+            break
+        links = links.drop("more")
+    circle = F.col("more") > 0
+    return links.select(
+        "message_id", F.when(~circle, F.col("reply_to")).alias("reply_to"),
+        F.when(circle, F.col("message_id")).otherwise(F.col("root")).alias("root"), F.when(circle, 0).otherwise(F.col("depth")).alias("depth"),
+    )
+
+
 def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     """Every message without its quotes, placed in its conversation.
 
@@ -78,10 +101,8 @@ def conversations_from_quotes(messages: DataFrame) -> DataFrame:
     dated = messages.where("message_id IS NOT NULL AND sent IS NOT NULL")
     ids = messages.where("message_id IS NOT NULL").select("message_id").distinct()
     replies = ids.join(answered_messages(dated), "message_id", "left")
-    placed = chain_roots(replies.select(F.col("message_id").alias("page_pv_id"), F.col("reply_to").alias("refer_pv_id"))).select(
-        F.col("page_pv_id").alias("message_id"), F.col("refer_pv_id").alias("reply_to"), F.col("root_pv_id").alias("root"), "depth"
-    )
+    placed = first_messages(replies)
     return messages.join(placed, "message_id", "left").select(
         F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"), "message_id",
-        F.when(F.col("root").isNotNull(), F.col("reply_to")).alias("reply_to"), without_quotes(F.col("text")).alias("text"),
+        "reply_to", without_quotes(F.col("text")).alias("text"),
     )

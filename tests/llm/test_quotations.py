@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pvlens.llm.quotations import conversations_from_quotes
+from pvlens.llm.quotations import conversations_from_quotes, first_messages
 
 MESSAGES = [
     (10, 1, "Where is the log of Monday?\nI need it today."),
@@ -34,5 +34,12 @@ def test_messages_find_what_they_answer(spark):
     assert {r.message_id: r.text for r in got}[12] == "Thanks!"
 
 
+def test_long_chains_and_circles(spark):
+    links = [(0, None), *((i, i - 1) for i in range(1, 70)), (100, 101), (101, 100), (102, 101)]
+    got = {r.message_id: (r.root, r.depth) for r in first_messages(spark.createDataFrame(links, "message_id long, reply_to long")).collect()}
+    assert all(got[i] == (0, i) for i in range(70))
+    assert got[100] == (100, 0) and got[101] == (101, 0) and got[102] == (102, 0)
+
+
 def test_no_messages(spark):
     assert conversations_from_quotes(spark.createDataFrame([], "message_id long, sent int, text string")).count() == 0
