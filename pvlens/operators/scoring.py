@@ -28,12 +28,10 @@ def _slots() -> list[Column]:
     return [F.col(s) for s in FEATURE_SLOTS]
 
 
-def _node_expr(tree: TreeModel, node_id: int, slots: list[Column], depth: int = 0) -> Column:
+def _node_expr(tree: TreeModel, node_id: int, slots: list[Column]) -> Column:
     node = tree.nodes.get(node_id)
     if node is None:
         raise ValueError(f"tree {tree.tree_id} lacks node {node_id}")
-    if depth > 64:
-        raise ValueError(f"tree {tree.tree_id} is deeper than 64 levels")
     if node.is_leaf:
         return F.lit(float(node.prediction))
     value = slots[node.feature]
@@ -42,8 +40,8 @@ def _node_expr(tree: TreeModel, node_id: int, slots: list[Column], depth: int =
         goes_left = value.isin(cats) if cats else F.lit(False)
     else:
         goes_left = value <= F.lit(float(node.threshold))
-    left = _node_expr(tree, node.left, slots, depth + 1)
-    right = _node_expr(tree, node.right, slots, depth + 1)
+    left = _node_expr(tree, node.left, slots)
+    right = _node_expr(tree, node.right, slots)
     return F.when(goes_left, left).otherwise(right)
 
 

@@ -1,7 +1,7 @@
 """Vectorised scoring of large or multi-class tree ensembles.
 
 When a model is too large to compile into one Column expression, its node table
-is copied into dense NumPy arrays (indexed by node id) that travel with the UDF,
+is copied into dense NumPy arrays (one place per node) that travel with the UDF,
 and each Arrow batch is walked level by level: every row of the batch advances
 one node per step, so the work is NumPy array indexing, never a per-row loop.
 """
@@ -18,7 +18,9 @@ RESULT_TYPE = "struct<votes_1: double, score: double>"
 
 
 def _tree_arrays(tree) -> dict:
-    size = max(tree.nodes) + 1
+    # Ids double with every level, so a deep tree's nodes are numbered anew, the root first.
+    place = {node_id: i for i, node_id in enumerate(sorted(tree.nodes))}
+    size = len(place)
     arrays = {
         "is_leaf": np.ones(size, dtype=bool),
         "pred": np.zeros(size),
@@ -29,15 +31,16 @@ def _tree_arrays(tree) -> dict:
         "right": np.zeros(size, dtype=np.int64),
         "categories": {},
     }
-    for node_id, node in tree.nodes.items():
+    for old_id, node in tree.nodes.items():
+        node_id = place[old_id]
         arrays["is_leaf"][node_id] = node.is_leaf
         arrays["pred"][node_id] = node.prediction if node.prediction is not None else 0.0
         if not node.is_leaf:
             arrays["feature"][node_id] = node.feature
             arrays["threshold"][node_id] = node.threshold if node.threshold is not None else 0.0
             arrays["categorical"][node_id] = node.feature_type == 1
-            arrays["left"][node_id] = node.left
-            arrays["right"][node_id] = node.right
+            arrays["left"][node_id] = place[node.left]
+            arrays["right"][node_id] = place[node.right]
             if node.feature_type == 1:
                 arrays["categories"][node_id] = np.array(node.categories, dtype=float)
     return arrays
@@ -45,12 +48,9 @@ def _tree_arrays(tree) -> dict:
 
 def _walk(arrays: dict, x: np.ndarray) -> np.ndarray:
     n = x.shape[0]
-    cur = np.ones(n, dtype=np.int64)
+    cur = np.zeros(n, dtype=np.int64)
     rows = np.arange(n)
-    for _ in range(64):
-        active = ~arrays["is_leaf"][cur]
-        if not active.any():
-            break
+    while (active := ~arrays["is_leaf"][cur]).any():
         idx = cur[active]
         values = x[rows[active], arrays["feature"][idx]]
         left = values <= arrays["threshold"][idx]

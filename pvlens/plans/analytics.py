@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pvlens.functions.features import IP_SCALE, SENTINEL
-from pvlens.functions.text import timestamp_to_date
+from pvlens.functions.text import epoch_seconds_to_date, timestamp_to_date
 from pvlens.operators import graphs
 from pvlens.operators.parse import drop_unparsed, parse_messages
 from pvlens.operators.scoring import segment_score, tree_score_expression
@@ -39,6 +39,12 @@ def _timed_views(spark, tables_dir, columns):
     return _timed(deduped_views(spark, tables_dir, ["vst_cookie", "log_time", *columns]))
 
 
+def _timed_views_of_both(spark, tables_dir, columns):
+    """Timed page views over both stored topic segments, de-duplicated together."""
+    first, following = (parse_messages(read_messages(spark, tables_dir, name)) for name in ("pv_messages", "pv_messages_next"))
+    return _timed(page_views(drop_unparsed(first.unionByName(following)), ["vst_cookie", "log_time", *columns]))
+
+
 def _session_views(views: DataFrame, gap_s: int, columns: list[str]) -> DataFrame:
     """Every timed view with ``t`` (its event second) and ``_session`` (its session's start second)."""
     if gap_s > SESSION_BUCKET_S:
@@ -98,10 +104,7 @@ def session_length_by_segment(spark: SparkSession, tables_dir: str, gap_s: int =
     ones with many views, among the unflagged.  Percentiles are exact values that occur,
     over sessions of two views or more.
     """
-    columns = ["vst_cookie", "log_time", "is_abnormal", "business"]
-    stored = (read_messages(spark, tables_dir, name) for name in ("pv_messages", "pv_messages_next"))
-    parsed = drop_unparsed(parse_messages(next(stored)).unionByName(parse_messages(next(stored))))
-    views = _session_views(_timed(page_views(parsed, columns)), gap_s, ["is_abnormal", "business"])
+    views = _session_views(_timed_views_of_both(spark, tables_dir, ["is_abnormal", "business"]), gap_s, ["is_abnormal", "business"])
     sessions = (
         views.groupBy("vst_cookie", "_session", segment_of(F.col("business")).alias("segment"))
         .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last"),
@@ -122,6 +125,19 @@ def session_length_by_segment(spark: SparkSession, tables_dir: str, gap_s: int =
     )
 
 
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the visitors first seen on each day, how many have a view again on each later day.
+
+    A visitor's first day is that of the earliest event time, even if the view arrived late.
+    """
+    day = epoch_seconds_to_date(F.col("log_time"))
+    days = _timed_views_of_both(spark, tables_dir, []).select("vst_cookie", day.alias("day")).distinct()
+    first = days.groupBy("vst_cookie").agg(F.min("day").alias("cohort_day"))
+    returned = days.join(first, "vst_cookie").groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later")).agg(F.count(F.lit(1)).alias("n_returned"))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("n_returned"))).over(Window.partitionBy("cohort_day"))
+    return returned.select("cohort_day", "days_later", cohort.alias("n_cohort"), "n_returned", (F.col("n_returned") / cohort).alias("share"))
+
+
 def cookie_burst_windows(spark: SparkSession, tables_dir: str, threshold: int = 10) -> DataFrame:
     """(cookie, five-minute window starting on a whole minute) pairs with at least ``threshold`` views."""
     views = _timed_views(spark, tables_dir, [])

@@ -180,3 +180,17 @@ def test_wide_record_has_a_row_for_each_parsed_line(spark, small_dir):
 
     wide = detail.project_wide_detail(spark, small_dir)
     assert len(wide.columns) == 69 and wide.count() == staging.drop_unparsed_lines(spark, small_dir).count()
+
+
+def test_retention_matches_brute_force(spark, small_dir):
+    views = analytics._timed_views_of_both(spark, small_dir, []).toPandas()
+    seen: dict = {}
+    for cookie, second in zip(views.vst_cookie, views.log_time.astype(int)):
+        seen.setdefault(cookie, set()).add(second // 86_400)
+    want: dict = {}
+    for days in seen.values():
+        for day in days:
+            want[min(days), day - min(days)] = want.get((min(days), day - min(days)), 0) + 1
+    epoch = __import__("datetime").date(1970, 1, 1)
+    got = {((r.cohort_day - epoch).days, r.days_later): (r.n_cohort, r.n_returned) for r in analytics.visitor_retention(spark, small_dir).collect()}
+    assert got == {(c, d): (want[c, 0], n) for (c, d), n in want.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -52,3 +53,24 @@ def test_forest_trees_equal_ml_trees_and_vote_is_majority(spark, scratch):
     majority = F.when(votes * 2 > len(model.trees), 1.0).otherwise(0.0)
     check = rows.select((forest_score_expression(saved) == majority).alias("same"))
     assert check.filter(~F.col("same")).count() == 0
+
+
+def test_large_and_deep_trees_score_as_compiled_ones(spark):
+    """One path of thirty splits, the last by category, so ids run to two billion."""
+    from pvlens.operators import scoring, tree_udf
+
+    rows = _rows(spark, n=300, seed=8)
+    leaf = lambda p: SimpleNamespace(is_leaf=True, prediction=p, feature=None, threshold=None, feature_type=0, categories=None, left=None, right=None)
+    nodes, at = {}, 1
+    for level in range(30):
+        last = level == 29
+        nodes[at] = SimpleNamespace(
+            is_leaf=False, prediction=0.0, feature=level % 8, threshold=-4.9, feature_type=int(last), categories=[3.0, 5.0] if last else None, left=2 * at, right=2 * at + 1
+        )
+        nodes[2 * at] = leaf(1.0 if last else float(level % 2))
+        at = 2 * at + 1
+    nodes[at] = leaf(0.0)
+    tree = SimpleNamespace(tree_id=0, nodes=nodes)
+    model = SimpleNamespace(trees=[tree], weights=[1.0], path="deep", n_nodes=len(nodes), algo="Classification")
+    both = rows.select(scoring.tree_expression(tree).alias("compiled"), tree_udf.forest_vote_udf(model)(F.array(*map(F.col, FEATURE_SLOTS)))["score"].alias("walked"))
+    assert both.where("compiled <> walked").count() == 0 and both.select("walked").distinct().count() == 2
