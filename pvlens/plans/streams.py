@@ -12,11 +12,12 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pvlens.operators.parse import keep_unparsed_as_blank, parse_messages
 from pvlens.plans.inputs import DEFAULT_AS_OF, lookups
+from pvlens.schemas import MESSAGE_SCHEMA
 from pvlens.session import scratch_path
 from pvlens.sources import models as store
 from pvlens.sources.tables import read_model_tables, table_path
@@ -235,15 +236,61 @@ def sql_over_batch(spark: SparkSession, tables_dir: str, view: str = DEFAULT_VIE
     return sql_over_rows(audit_batch(spark, tables_dir, as_of), view, sql_text)
 
 
-def append_dt_partition(spark: SparkSession, tables_dir: str, dt_value: str | None = None,
+BATCH_SQL = f"select business, count(*) as n_rows, count_if(is_abnormal = 1.0) as n_abnormal from {DEFAULT_VIEW} group by business"
+
+
+class AuditSqlJob:
+    """Per-batch body: inserts the audit rows into a catalog table, then runs the caller's SQL over them.
+
+    The table is partitioned by ``dt`` and batch id and the SQL's rows are stored per
+    batch id, so a replayed batch replaces both.
+    """
+
+    def __init__(self, job: jobs.AuditJob, table: str, log_path: str, view: str = DEFAULT_VIEW, sql_text: str = BATCH_SQL):
+        self.job, self.table, self.log_path, self.view, self.sql_text = job, table, log_path, view, sql_text
+
+    def __call__(self, batch, batch_id):
+        session = batch.sparkSession
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        rows = self.job.rows(batch, batch_id)
+        if not session.catalog.tableExists(self.table):
+            rows.limit(0).write.partitionBy("dt", "batch_id").format("parquet").saveAsTable(self.table)
+        rows.select(*session.table(self.table).columns).write.insertInto(self.table, overwrite=True)
+        session.table(self.table).where(F.col("batch_id") == batch_id).drop("batch_id").createOrReplaceTempView(self.view)
+        found = session.sql(self.sql_text).withColumn("n_table", F.lit(session.table(self.table).count()).cast("bigint"))
+        found.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
+
+
+def audit_sql_per_batch(spark: SparkSession, tables_dir: str, table: str | None = None, sql_text: str = BATCH_SQL,
+                        as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The audit job with SQL over each batch, stopped between the two stored topic segments and resumed.
+
+    Returns the SQL's rows with their ``batch`` and the table's row count after it.
+    Without a ``table`` name one is made for the run and dropped at its end.
+    """
+    root, job = _audit_parts(spark, tables_dir, as_of, "audit-sql")
+    name = table or f"audit_{root.rsplit('-', 1)[-1]}"
+    body = AuditSqlJob(job, name, f"{root}/found", sql_text=sql_text)
+    for segment in ("pv_messages", "pv_messages_next"):
+        # The topic's next segment arrives while the job is down.
+        spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, segment)).write.mode("append").parquet(f"{root}/topic")
+        jobs.start_stream(spark, MessageSource(path=f"{root}/topic"), body, f"{root}/checkpoint", None, f"audit_sql_{segment}").awaitTermination()
+    if table is None:
+        spark.sql(f"DROP TABLE {name}")
+    found = spark.read.parquet(f"{root}/found")
+    return found.select((F.col("batch_id") + 1).cast("int").alias("batch"), *(c for c in found.columns if c != "batch_id"))
+
+
+def append_dt_partition(spark: SparkSession, tables_dir: str, dt_value: str | Column | None = None,
                         as_of=DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
-    """Append the audit rows under ``dt`` to a dt-partitioned table, by column name.
+    """Append the audit rows under ``dt``, a literal or a column of theirs, to a dt-partitioned table by column name.
 
     ``table`` names a catalog table (created if absent); by default a fresh table
     under the shared checkpoint folder is used.
     """
-    dt_value = dt_value or store.model_date_for(as_of, 2)
-    rows = audit_batch(spark, tables_dir, as_of).withColumn("dt", F.lit(dt_value))
+    if dt_value is None:
+        dt_value = store.model_date_for(as_of, 2)
+    rows = audit_batch(spark, tables_dir, as_of).withColumn("dt", F.lit(dt_value).cast("string"))
     if table is None:
         path = f"{scratch_path(spark, 'append-dt')}/table"
         rows.write.mode("append").partitionBy("dt").parquet(path)

@@ -117,14 +117,16 @@ class AuditJob:
     clock: Callable[[DataFrame, int], dt.date]
     dt_value: str | None = None
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's audit rows with their ``dt`` and batch id."""
         day = self.clock(batch, batch_id)
         models, batch_dt = self.models.for_batch(batch_id, day, self.dt_value or dt_of(day))
         rows = audit_rows(spread_small_scan(batch), self.lookups, models[store.AUDIT_TREE])
+        return rows.select(*NARROW_NAMES, F.lit(batch_dt).alias("dt"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         counted = Observation(f"audit_batch_{batch_id}")
-        out = rows.observe(counted, F.count(F.lit(1)).alias("n_rows")).select(
-            *NARROW_NAMES, F.lit(batch_dt).alias("dt"), F.lit(batch_id).cast("bigint").alias("batch_id")
-        )
+        out = self.rows(batch, batch_id).observe(counted, F.count(F.lit(1)).alias("n_rows"))
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
