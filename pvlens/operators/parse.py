@@ -27,6 +27,11 @@ def drop_null_messages(messages: DataFrame) -> DataFrame:
     return messages.filter(F.col("value").isNotNull())
 
 
+def field_count(value: Column) -> Column:
+    """Fields of a line, from its separators: filters on it need not split the line."""
+    return F.length(value) - F.length(F.replace(value, F.lit(FIELD_SEPARATOR), F.lit(""))) + 1
+
+
 def _typed_field(text: Column, type_name: str) -> Column:
     if type_name in ("int", "bigint"):
         return strict_integer(text, type_name)
@@ -50,9 +55,8 @@ def parse_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
         *other_cols,
         F.split(F.col("value"), FIELD_SEPARATOR, -1).alias("_fields"),
     )
-    n_fields = F.size(F.col("_fields"))
     reason = F.when(F.col("value").isNull(), F.lit(REJECT_NULL)).when(
-        n_fields != EXPECTED_FIELDS, F.lit(REJECT_FIELD_COUNT)
+        field_count(F.col("value")) != EXPECTED_FIELDS, F.lit(REJECT_FIELD_COUNT)
     )
     with_reason = split.withColumn("reject_reason", reason)
     parsed_ok = F.col("reject_reason").isNull()
@@ -88,7 +92,7 @@ def keep_unparsed_as_blank(parsed: DataFrame) -> DataFrame:
 
 def quarantine_rows(messages: DataFrame) -> DataFrame:
     """Rejected messages with their reason and field count, for inspection and replay."""
-    n_fields = F.size(F.split(F.col("value"), FIELD_SEPARATOR, -1))
+    n_fields = field_count(F.col("value"))
     parsed = parse_messages(messages)
     rejected = parsed.filter(F.col("reject_reason").isNotNull())
     return rejected.select(
