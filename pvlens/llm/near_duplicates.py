@@ -3,9 +3,11 @@
 Every text is hashed once: the smallest shingle hash in each of ``BINS`` equal
 ranges makes its signature, and an empty range borrows from another one, picked in
 an order that is the same for all texts.  Texts that agree on a whole band of the
-signature share a bucket.  A bucket gives star-shaped candidates: first each member
-with one centre, then only the members that are still outside the bucket's main
-group.  Each candidate is confirmed on the full shingle sets.
+signature share a bucket.  A bucket gives star-shaped candidates: each member with one
+centre, the text that meets most others, and once more among the members that stay
+outside their bucket's main group.  A link that no star shows needs shingles in common
+that the centre lacks, and these few find it.  Each candidate is confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvlens.llm import bytesops
@@ -116,50 +118,80 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     return _over_texts(docs, "set_id binary, shingles array<long>", columns, words)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each pair's sizes and common shingles, those of ``a`` that ``b`` lacks, and whether they are ``linked``."""
     left, right = (sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
+    found = pairs.join(left, "a").join(right, "b").select(
+        "a", "b", F.size("a_set").alias("size"), (F.size("a_set") + F.size("b_set")).alias("both"), F.array_except("a_set", "b_set").alias("extra")
+    ).withColumn("shared", F.col("size") - F.size("extra"))
+    return found.withColumn("linked", 100 * F.col("shared") >= percent * (F.col("both") - F.col("shared")))
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """Each member with the centre of one of its buckets: the text with the most neighbours in all buckets."""
+    sizes = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    weights = members.join(sizes, "band").groupBy("set_id").agg(F.sum("size").alias("weight"))
+    members = members.join(weights, "set_id")
+    centres = members.groupBy("band").agg(F.max(F.struct("weight", "set_id")).alias("centre"))
     return (
-        pairs.join(left, "a").join(right, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("a_set") + F.size("b_set")).alias("both"))
-        .where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared")))
-        .select("a", "b")
+        members.join(centres, "band").where(F.col("centre.set_id") != F.col("set_id"))
+        .groupBy(F.col("set_id").alias("a")).agg(F.max("centre").alias("centre")).select("a", F.col("centre.set_id").alias("b"))
     )
 
 
-def _open_pairs(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Candidates between groups that the first links left apart within a bucket.
-
-    The bucket's largest group needs no pairs within it, and a pair is left out where
-    its sizes, or the shingles that no other candidate has, rule the similarity out.
-    """
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, with their ``component`` and the bucket's largest, ``main``."""
     groups = connected_components(links).withColumnRenamed("node", "set_id")
-    members = members.join(groups, "set_id", "left").select("band", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
+    members = members.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     main = (
         members.groupBy("band", "component").count()
         .groupBy("band").agg(F.max(F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
         .where("groups > 1").select("band", F.col("main.component").alias("main"))
     )
-    members = stored(members.join(main, "band"), "open-buckets")
-    owned = (
-        sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
-        .select(F.xxhash64("set_id").alias("owner"), F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.count(F.lit(1)).alias("owners"), F.max("owner").alias("owner")).where("owners = 1")
-        .groupBy("owner").agg(F.count(F.lit(1)).alias("own"))
+    return stored(members.join(main, "band"), "open-buckets")
+
+
+def _missed_pairs(members: DataFrame, apart: DataFrame, stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair that may still link two groups of a bucket.
+
+    Texts of sizes m and n are linked from p (m + n) / (100 + p) common shingles on.  Where
+    a text has fewer than that in common with a centre, the rest must be shingles that the
+    centre lacks.  Only a smaller partner can do without; those are taken from the bucket.
+    """
+    clusters = connected_components(members.join(members.groupBy("band").agg(F.min("set_id").alias("b")), "band").select(F.col("set_id").alias("a"), "b"))
+    least = lambda m, n: F.ceil(percent * (m + n) / (100 + percent))
+    similar_size = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
+
+    tried = stars.groupBy("a").agg(F.max_by(F.struct("shared", "extra"), F.col("shared")).alias("best"))
+    texts = apart.select("set_id", "component").distinct().join(sets, "set_id").join(clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "set_id")
+    texts = stored(texts.withColumn("size", F.size("shingles")), "open-texts")
+    outside = stored(
+        apart.where("component <> main").select("set_id").distinct().join(texts, "set_id").join(tried, F.col("set_id") == F.col("a"), "left")
+        .select(F.col("set_id").alias("a"), F.col("component").alias("a_component"), "cluster", F.col("size").alias("a_size"),
+                F.coalesce("best.shared", F.lit(0)).alias("shared"), F.coalesce("best.extra", "shingles").alias("extra")),
+        "outside-texts",
+    )
+    # Of e shingles that the centre lacks, k in common include one of the e - k + 1 rarest.
+    holders = texts.select("cluster", F.col("set_id").alias("b"), F.col("component").alias("b_component"), "size", F.explode("shingles").alias("shingle"))
+    ranked = (
+        outside.select("*", F.size("extra").alias("extras"), F.explode("extra").alias("shingle")).drop("extra")
+        .join(holders.groupBy("cluster", "shingle").agg(F.count(F.lit(1)).alias("holders")), ["cluster", "shingle"])
+        .withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy("holders", "shingle")))
+        .where("holders > 1").alias("x")
     )
-    members = members.join(owned, F.xxhash64("set_id") == F.col("owner"), "left").select(
-        "band", "set_id", "n_shingles", "component", "main", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common")
-    ).where(100 * F.col("common") >= percent * F.col("n_shingles"))
-    members = stored(members, "open-members")
-    most = F.least("a.common", "b.common")
-    return (
-        members.where("component <> main").alias("a")
-        .join(members.alias("b"), (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
-              & ((F.col("b.component") == F.col("b.main")) | (F.col("a.set_id") < F.col("b.set_id")))
-              & (100 * most >= percent * (F.col("a.n_shingles") + F.col("b.n_shingles") - most)))
-        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    needed = F.greatest(least(F.col("a_size"), F.col("size")) - F.col("shared"), F.lit(1))
+    by_extra = ranked.join(
+        holders.alias("y"),
+        (F.col("x.cluster") == F.col("y.cluster")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("a_component") != F.col("b_component"))
+        & similar_size(F.col("a_size"), F.col("size")) & (F.col("rank") <= F.col("extras") - needed + 1),
+    ).select("a", "b")
+    smaller = (
+        outside.drop("extra", "cluster").join(apart.select(F.col("set_id").alias("a"), "band"), "a")
+        .join(apart.select("band", F.col("set_id").alias("b"), F.col("component").alias("b_component"), F.col("n_shingles").alias("size")), "band")
+        .where((F.col("a_component") != F.col("b_component")) & similar_size(F.col("a_size"), F.col("size")) & (F.col("shared") >= least(F.col("a_size"), F.col("size"))))
+        .select("a", "b")
     )
+    return by_extra.union(smaller).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -176,8 +208,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sketches = stored(_sketches(docs, words), "sketches")
     classes = sketches.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles", "bands").agg(F.min("doc_id").alias("first_id"))
     buckets = classes.select("set_id", "n_shingles", F.explode("bands").alias("band"))
-    centres = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("set_id").alias("centre")).where("size > 1")
-    members = stored(buckets.join(centres, "band").drop("size"), "buckets")
+    shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(buckets.join(shared, "band").drop("size"), "buckets")
 
     no_id = F.lit(-(2**63))
     wanted = stored(
@@ -187,9 +219,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.join(broadcast_if_small(wanted), F.coalesce("doc_id", no_id) == F.col("wanted"), "left_semi")
     sets = stored(_full_sets(texts.select("text"), words), "shingle-sets")
 
-    stars = members.where("set_id <> centre").groupBy("set_id").agg(F.min("centre").alias("b")).withColumnRenamed("set_id", "a")
-    links = stored(_confirmed(stars, sets, percent), "star-links")
-    links = stored(links.union(_confirmed(_open_pairs(members, links, sets, percent), sets, percent)), "links")
+    stars = stored(_compared(_stars(members), sets, percent), "stars")
+    links = stars.where("linked").select("a", "b")
+    apart = _apart(members, links)
+    again = stored(_compared(_stars(apart.where("component <> main").select("band", "set_id")), sets, percent), "more-stars")
+    stars, links = stars.union(again), links.union(again.where("linked").select("a", "b"))
+    apart = _apart(members, links)
+    missed = _compared(_missed_pairs(members, apart, stars, sets, percent), sets, percent)
+    links = stored(links.union(missed.where("linked").select("a", "b")), "links")
 
     grouped = connected_components(links).withColumnRenamed("node", "set_id")
     first_ids = classes.select("set_id", "first_id").join(grouped, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
