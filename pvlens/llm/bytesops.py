@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at once; temporary arrays take about forty times as much.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 
 _STEP = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -77,7 +77,10 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def text_slices(batches, column: str = "text", size: int = PIECE_BYTES):
-    """Cut Arrow batches into runs of rows with about ``size`` bytes of text; a longer text stands alone."""
+    """Cut Arrow batches into runs of rows with about ``size`` bytes of text; a longer text stands alone.
+
+    Workers live on between tasks, so Arrow's spare memory goes back after every batch.
+    """
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths, dtype=np.int64)
@@ -87,6 +90,8 @@ def text_slices(batches, column: str = "text", size: int = PIECE_BYTES):
             end = max(end, begin + 1)
             yield batch.slice(begin, end - begin)
             begin = end
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def _is_space(data: np.ndarray) -> np.ndarray:
