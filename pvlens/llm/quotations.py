@@ -70,16 +70,16 @@ def first_messages(replies: DataFrame) -> DataFrame:
     Every round doubles how far back each message looks.  Messages that answer each
     other in a circle, as repeated ids can make them, are roots.
     """
-    answers = F.col("reply_to").isNotNull()
-    links = stored(replies.select("*", F.coalesce("reply_to", "message_id").alias("root"), F.when(answers, 1).otherwise(0).alias("depth")), "replies")
-    moving = None
-    while True:
+    steps = F.when(F.col("reply_to").isNotNull(), 1).otherwise(0)
+    links = stored(replies.select("*", F.coalesce("reply_to", "message_id").alias("root"), steps.alias("depth"), steps.alias("more")), "replies")
+    moving, before = links.where("more > 0").count(), None
+    while moving not in (0, before):
         above = links.select(F.col("message_id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        links = stored(links.join(above, "root").select("message_id", "reply_to", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "more"), "replies")
+        moved = links.where("more > 0").drop("more").join(above, "root").select(
+            "message_id", "reply_to", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "more"
+        )
+        links = stored(links.where("more = 0").union(moved), "replies")
         before, moving = moving, links.where("more > 0").count()
-        if moving in (0, before):
-            break
-        links = links.drop("more")
     circle = F.col("more") > 0
     return links.select(
         "message_id", F.when(~circle, F.col("reply_to")).alias("reply_to"),
