@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept.  All but the last return
 the columns of the documents table.  Rows that share id and text count as one document:
-they stay or go together.
+they stay or go together, until the near-duplicate stage leaves one of them.
 """
 
 from __future__ import annotations
@@ -19,11 +19,16 @@ from pvlens.llm.stored import broadcast_if_small, stored
 from pvlens.sources.tables import read_table
 
 
+def _matched(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with the rows that ``named`` gives by ``doc_id`` and ``text_hash``."""
+    named = stored(named.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "named")
+    same = docs["doc_id"].cast("long").eqNullSafe(named["_id"]) & (F.xxhash64(docs["text"]) == named["_hash"])
+    return docs.join(broadcast_if_small(named), same, how)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows that ``rejected`` names by ``doc_id`` and ``text_hash``."""
-    rejected = stored(rejected.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "rejected")
-    same = docs["doc_id"].cast("long").eqNullSafe(rejected["_id"]) & (F.xxhash64(docs["text"]) == rejected["_hash"])
-    return docs.join(broadcast_if_small(rejected), same, "left_anti")
+    """``docs`` without the rows that ``rejected`` names."""
+    return _matched(docs, rejected, "left_anti")
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +37,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most runs of five words."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    """Keep one row of each group that shares most runs of five words.
+
+    A second row with the same id and text would make the next stage cut the text from both.
+    """
+    found = stored(near_duplicates(docs).select("doc_id", "text_hash", "n_shingles", "chosen"), "near-duplicates")
+    repeated = found.where("chosen AND n_shingles > 0").groupBy("doc_id", "text_hash").count().where("count > 1")
+    single = _without(docs, found.where("NOT chosen").select("doc_id", "text_hash").union(repeated.drop("count")))
+    return single.union(_matched(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvlens.llm import bytesops
@@ -194,19 +194,28 @@ def _missed_pairs(members: DataFrame, apart: DataFrame, stars: DataFrame, sets:
     return by_extra.union(smaller).distinct()
 
 
+def _first_hash(text_hash: str, doc_id: str) -> Column:
+    """The text hash that goes with the smallest id; without any id, the smallest hash."""
+    return F.coalesce(F.min_by(text_hash, doc_id), F.min(text_hash))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by a shingle similarity of ``percent`` or more.
 
     Reads ``doc_id`` and ``text``; other columns are left out.  Returns a row for each
     input row: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` (the smallest
-    id that links lead to, its own included) and ``kept`` (the id is the component's).
+    id that links lead to, its own included), ``kept`` (the id is the component's) and
+    ``chosen`` (id and text are the one pair that stands for the component, also where
+    several texts share its id or none has one).
     Words are runs of anything but ASCII white space, A-Z in lower case.  A text with
     fewer than ``words`` words is one shingle; a null, empty or blank one has none and
     is linked with nothing.  Rows with a null id join groups without naming them.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     sketches = stored(_sketches(docs, words), "sketches")
-    classes = sketches.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles", "bands").agg(F.min("doc_id").alias("first_id"))
+    classes = sketches.where("set_id IS NOT NULL").groupBy("set_id", "n_shingles", "bands").agg(
+        F.min("doc_id").alias("first_id"), _first_hash("text_hash", "doc_id").alias("first_hash")
+    )
     buckets = classes.select("set_id", "n_shingles", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(buckets.join(shared, "band").drop("size"), "buckets")
@@ -229,10 +238,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = stored(links.union(missed.where("linked").select("a", "b")), "links")
 
     grouped = connected_components(links).withColumnRenamed("node", "set_id")
-    first_ids = classes.select("set_id", "first_id").join(grouped, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    names = first_ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = first_ids.join(names, "component").select("set_id", "component_id")
+    first_ids = classes.select("set_id", "first_id", "first_hash").join(grouped, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    names = first_ids.groupBy("component").agg(F.min("first_id").alias("component_id"), _first_hash("first_hash", "first_id").alias("chosen_hash"))
+    named = first_ids.join(names, "component").select("set_id", "component_id", "chosen_hash")
     found = sketches.drop("bands").join(named, "set_id", "left").withColumn(
         "component_id", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     )
-    return found.select("doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    chosen = kept & (F.col("set_id").isNull() | (F.col("text_hash") == F.col("chosen_hash")))
+    return found.select("doc_id", "text_hash", "n_shingles", "component_id", kept.alias("kept"), chosen.alias("chosen"))

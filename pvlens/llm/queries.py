@@ -36,7 +36,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near copies, by shared word pairs, and the one that stays."""
-    return near_duplicates(read_table(spark, tables_dir, "documents"), words=2).drop("text_hash")
+    return near_duplicates(read_table(spark, tables_dir, "documents"), words=2).drop("text_hash", "chosen")
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ def test_faulty_documents_go_and_clean_ones_stay(spark, scratch):
         docs = pipeline.stored(stage(spark, docs, scratch), "stage")
         left.append({r.doc_id for r in docs.select("doc_id").collect()})
         if name == "repeated passages":
-            texts = {r.doc_id: r.text for r in docs.collect()}
+            found = docs.collect()
+            texts = {r.doc_id: r.text for r in found}
+            assert [r.text for r in found if r.doc_id == clean[3][0]] == [clean[3][1]]
         assert name == "packing" or docs.columns == columns
     quality, near, _, clear, packed = left
     every = {i for i, _ in rows}
@@ -39,6 +41,20 @@ def test_faulty_documents_go_and_clean_ones_stay(spark, scratch):
     assert near - clear == {220} and packed == clear
 
 
+def test_one_row_of_each_group_keeps_its_text(spark, scratch):
+    """Made-up documents that come twice, with and without an id, or as near copies under one id."""
+    rand = random.Random(12)
+    twice, no_id, shared_id, alone, other = (" ".join(f"{rand.choice('abcdefghij')}{rand.randrange(900)}" for _ in range(80)) for _ in range(5))
+    rows = [(1, twice), (1, twice), (None, no_id), (None, no_id), (None, no_id + " more"), (2, shared_id), (2, shared_id + " more"),
+            (3, alone), (None, other), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+    single = pipeline.stored(pipeline.drop_near_duplicates(spark, docs, scratch), "single")
+    left = pipeline.stored(pipeline.cut_repeated_passages(spark, single, scratch), "left")
+    texts = sorted((r.text or "").removesuffix(" more") for r in left.collect())
+    assert texts == sorted(["", "", twice, no_id, shared_id, alone, other])
+    assert sum(r.length for r in pipeline.pack(spark, left, scratch).where("doc_id = 1").collect()) > 80
+
+
 def test_run_gives_the_packed_pieces(spark, small_dir):
     pieces = pipeline.run(spark, small_dir)
     assert pieces.count() >= 100 and "sequence_id" in pieces.columns
