@@ -1,9 +1,10 @@
 """Rebuild conversations from messages that quote what they answer.
 
-Each line's quote level is the number of ``>`` before it.  The lines a message quotes,
-and the quoted text as a whole, are hashed without case and punctuation and looked up
-among what earlier messages wrote themselves.  The nearest quote level that leads to a
-message, and there the message with the most quoted letters, gives the one answered.
+Each line's quote level is the number of ``>`` before it.  The lines a message quotes are
+hashed without case and punctuation and looked up among what earlier messages wrote
+themselves.  So is the quoted text together with the first turns that it quotes in turn,
+which tells apart messages that wrote the same.  The nearest quote level that leads to a
+message, there the longest context, and then the most quoted letters give the one answered.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pvlens.llm.stored import stored
 
 _MARKS = r"^(?:>[ \t]?)+"
+#: Quoted turns that are looked up together with a message's own text, one by one.
+CONTEXT_TURNS = 3
 
 
 def quote_level(line: Column) -> Column:
@@ -34,10 +37,24 @@ def _plain(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
+def _passage(text: Column, level: Column, context: Column) -> Column:
+    return F.struct(level.cast("int").alias("level"), context.cast("int").alias("context"), _plain(text).alias("words"))
+
+
 def _passages(lines: Column, level) -> Column:
-    """Level and words of each line that has any."""
-    made = F.transform(lines, lambda line: F.struct(level(line).alias("level"), _plain(line).alias("words")))
-    return F.filter(made, lambda p: p.words != "")
+    """Level and words of each line."""
+    return F.transform(lines, lambda line: _passage(line, level(line), F.lit(0)))
+
+
+def _contexts(lines: Column) -> Column:
+    """The text without quotes, with one quoted turn, with two and so on, and as a whole.
+
+    ``context`` is twice the number of quoted turns, and one more where that is all the text.
+    """
+    depth = F.array_max(F.transform(lines, quote_level))
+    until = lambda turns: F.array_join(F.filter(lines, lambda line: quote_level(line) <= turns), "\n")
+    parts = [F.when(depth >= n, _passage(until(n), F.lit(1), F.lit(2 * n))) for n in range(CONTEXT_TURNS + 1)]
+    return F.array(*parts, F.when(depth > 0, _passage(F.array_join(lines, "\n"), F.lit(1), 2 * depth + 1)))
 
 
 def answered_messages(messages: DataFrame) -> DataFrame:
@@ -46,20 +63,23 @@ def answered_messages(messages: DataFrame) -> DataFrame:
     own = F.filter(lines, lambda line: ~line.startswith(">"))
     quoted = F.filter(lines, lambda line: line.startswith(">"))
     inner = F.transform(quoted, lambda line: F.regexp_replace(line, r"^>[ \t]?", ""))
-    whole = lambda kept: _passages(F.array(F.array_join(kept, "\n")), lambda _: F.lit(1))
+    one = lambda _: F.lit(1)
+    worded = lambda *passages: F.explode(F.array_distinct(F.filter(F.concat(*passages), lambda p: p.words != ""))).alias("passage")
+    key = F.xxhash64("passage.context", "passage.words").alias("hash")
 
     #: A passage that several messages wrote belongs to the first, so a common line links each quote once.
     holders = (
-        messages.select("sent", "message_id", F.explode(F.array_distinct(F.concat(_passages(own, lambda _: F.lit(1)), whole(lines)))).alias("passage"))
-        .groupBy(F.xxhash64("passage.words").alias("hash")).agg(F.min(F.struct("sent", "message_id")).alias("holder"))
+        messages.select("sent", "message_id", worded(_passages(own, one), _contexts(lines)))
+        .groupBy(key).agg(F.min(F.struct("sent", "message_id")).alias("holder"))
     )
-    quotes = messages.select("sent", "message_id", F.explode(F.concat(_passages(quoted, quote_level), whole(inner))).alias("passage")).select(
-        "sent", "message_id", "passage.level", F.length("passage.words").alias("letters"), F.xxhash64("passage.words").alias("hash")
+    quotes = messages.select("sent", "message_id", worded(_passages(quoted, quote_level), _contexts(inner))).select(
+        "sent", "message_id", "passage.level", "passage.context", F.length("passage.words").alias("letters"), key
     )
     return (
         quotes.join(holders, "hash").where(F.col("holder") < F.struct("sent", "message_id"))
-        .groupBy("message_id", F.col("holder.message_id").alias("reply_to")).agg(F.min("level").alias("level"), F.sum("letters").alias("letters"))
-        .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "letters", "reply_to")).alias("best"))
+        .groupBy("message_id", F.col("holder.message_id").alias("reply_to"))
+        .agg(F.min("level").alias("level"), F.max("context").alias("context"), F.sum("letters").alias("letters"))
+        .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "context", "letters", "reply_to")).alias("best"))
         .select("message_id", "best.reply_to")
     )
 

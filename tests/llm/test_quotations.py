@@ -34,6 +34,20 @@ def test_messages_find_what_they_answer(spark):
     assert {r.message_id: r.text for r in got}[12] == "Thanks!"
 
 
+def test_the_context_tells_messages_with_the_same_text_apart(spark):
+    """Two made-up conversations whose fifth turn is the same; each message quotes three turns."""
+    talks = [[f"{name} says {i}" for i in range(7)] for name in ("ann", "bob")]
+    for talk in talks:
+        talk[4] = "The same long answer, word for word, in both of the conversations."
+    rows = []
+    for c, talk in enumerate(talks):
+        for i, own in enumerate(talk):
+            quotes = [">" * k + " " + talk[i - k] for k in range(1, min(i, 3) + 1)]
+            rows.append((c * 10 + i, c * 10 + i, "\n".join([own, *quotes])))
+    got = conversations_from_quotes(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()
+    assert {r.message_id: (r.conversation_id, r.depth) for r in got} == {i: (i // 10 * 10, i % 10) for i, _, _ in rows}
+
+
 def test_long_chains_and_circles(spark):
     links = [(0, None), *((i, i - 1) for i in range(1, 70)), (100, 101), (101, 100), (102, 101)]
     got = {r.message_id: (r.root, r.depth) for r in first_messages(spark.createDataFrame(links, "message_id long, reply_to long")).collect()}
