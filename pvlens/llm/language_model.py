@@ -5,9 +5,9 @@ share of the class.  Frequent words are classes of their own; others are grouped
 their first two bytes.  A softmax over the classes adds up weights for the previous
 word, the one before it (a skip) and both together, each hashed into a fixed table.
 Every round adds up, over its own part of the training texts, how often a class
-followed a context and how often the model expected it, and moves one of the three
-weight tables by the difference on the log scale.  The rounds together read each
-training text once.
+followed a context and how often the model expected it, and moves all three weight
+tables by the difference on the log scale.  The rounds together read each training
+text once.
 
 Word counts cover all training texts.  The most frequent words go to every task; the
 others are looked up in a join, so the vocabulary may outgrow any one machine.
@@ -24,12 +24,14 @@ from pvlens.llm import bytesops
 from pvlens.llm.importance import kth_largest
 from pvlens.llm.stored import stored
 
-CLASSES = 32
+CLASSES = 64
 #: Words with a class of their own; one more is the end of a text.
-FREQUENT = 15
+FREQUENT = 31
 #: Rows of each weight table.
 CONTEXTS = 4096
 ROUNDS = 6
+#: Share of the difference that each table moves by, as all three move at once.
+RATE = 0.5
 #: Words whose counts every task holds.
 COMMON_WORDS = 1 << 18
 #: Tokens scored at once.
@@ -108,29 +110,33 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, letters long, count long").groupBy("word", "letters").agg(F.sum("count").alias("count"))
 
 
-def _gradient_sums(texts: DataFrame, factors: np.ndarray, table: int, frequent: np.ndarray) -> np.ndarray:
-    """Observed and expected class counts after every context of one table, added up in a tree over the tasks."""
+def _gradient_sums(texts: DataFrame, factors: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Observed and expected class counts after every context of each table, added up in a tree over the tasks."""
     shared = texts.sparkSession.sparkContext.broadcast(factors)
 
     def add_up(batches):
-        sums = np.zeros((2, CONTEXTS, CLASSES))
+        sums = np.zeros((2, 3, CONTEXTS, CLASSES))
         for texts in bytesops.text_slices(batches):
             tokens = Tokens(texts.column("text"))
             classes, rows = _classes(tokens, frequent), tokens.contexts()
-            sums[0] += np.bincount(rows[table] * CLASSES + classes, minlength=sums[0].size).reshape(sums[0].shape)
+            for seen, row in zip(sums[0], rows):
+                seen += np.bincount(row * CLASSES + classes, minlength=seen.size).reshape(seen.shape)
             for at in range(0, len(classes), CHUNK):
                 part = rows[:, at : at + CHUNK]
-                part = part[:, np.argsort(part[table].astype(np.uint16), kind="stable")]
                 odds, total = _class_odds(part, shared.value)
                 odds /= total[:, None]
-                begin = np.flatnonzero(np.diff(part[table], prepend=-1))
-                sums[1, part[table, begin]] += np.add.reduceat(np.ascontiguousarray(odds.T), begin, axis=1).T
+                for expected, row in zip(sums[1], part):
+                    order = np.argsort(row.astype(np.uint16), kind="stable")
+                    begin = np.flatnonzero(np.diff(row[order], prepend=-1))
+                    expected[row[order[begin]]] += np.add.reduceat(odds[order], begin)
         yield pa.record_batch([pa.array([sums.astype(np.float32).tobytes()], pa.binary())], names=["sums"])
 
+    # One set of sums for each core, however many partitions the texts have.
+    texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
     found = texts.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums, np.float32).astype(np.float64))
     total = found.treeReduce(lambda a, b: a + b, depth=3)
     shared.unpersist()
-    return total.reshape(2, CONTEXTS, CLASSES)
+    return total.reshape(2, 3, CONTEXTS, CLASSES)
 
 
 def _sorted_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +182,8 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS) -> DataFrame:
     factors = np.exp(weights).astype(np.float32)
     for turn in range(rounds if words else 0):
         part = training.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(rounds)) == turn).select("text")
-        seen, expected = _gradient_sums(part, factors, turn % 3, frequent)
-        weights[turn % 3] += np.log(seen + 1) - np.log(expected + 1)
+        seen, expected = _gradient_sums(part, factors, frequent)
+        weights += RATE * (np.log(seen + 1) - np.log(expected + 1))
         factors = np.exp(weights).astype(np.float32)
 
     shared = docs.sparkSession.sparkContext.broadcast(factors)

@@ -44,6 +44,14 @@ def test_counts_and_scores(spark, monkeypatch, common):
     assert sum(r.score for r in apart) > sum(r.base_score for r in apart) + 0.1 * sum(r.n_tokens for r in apart)
 
 
+def test_one_round_teaches_every_table(spark):
+    """The last word repeats the first, which the word between them does not tell."""
+    rows = [(i, ("left and left", "right and right")[i % 2]) for i in range(400)] + [(1000, "left and left"), (1001, "left and right")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") >= 1000, rounds=1).collect()}
+    assert got[1000] > got[1001] + 0.3
+
+
 def test_class_odds_are_products_of_the_factors():
     rng = np.random.default_rng(1)
     rows = lm.Tokens(pa.array(["a b c d", None, "x"])).contexts()
