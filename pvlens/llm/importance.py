@@ -1,7 +1,7 @@
 """Choose documents that read like the wanted text, by importance resampling.
 
 Two generative models give the probability of a text's hashed words and word pairs:
-one from the documents that reviewers want, one from all that they saw.  The
+one from the documents that reviewers want, one from the whole corpus.  The
 logarithm of their ratio is a document's importance.  Gumbel noise turns a top-k by
 importance into sampling without replacement; noise and threshold cover all documents.
 """
@@ -18,9 +18,9 @@ from pvlens.llm.stored import stored
 
 #: Hash buckets for single words, and as many again for pairs.
 BUCKETS = 1 << 18
-#: Labelled documents that the models learn from at most.
+#: Labelled documents that the model of wanted texts learns from at most.
 LABELLED_DOCS = 100_000
-#: A bucket seen less often says nothing.
+#: A bucket seen less often in as many words as the labelled documents hold says nothing.
 LEAST_SEEN = 30
 SMOOTHING = 0.01
 #: The sample is as large as the number of documents with this log ratio or more.
@@ -38,31 +38,34 @@ def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (hashes % np.uint64(BUCKETS)).astype(np.int64), pairs, starts
 
 
-def _bucket_counts(labelled: DataFrame) -> DataFrame:
-    """How often each bucket occurs in the wanted and in all labelled texts."""
+def _bucket_counts(docs: DataFrame) -> DataFrame:
+    """How often each bucket occurs in the wanted, in the labelled and in all texts; ``wanted`` is null without a label."""
 
     def count(batches):
-        totals = np.zeros((2, 2 * BUCKETS + 1), np.int64)
+        totals = np.zeros((3, 2 * BUCKETS + 1), np.int64)
         for rows in bytesops.text_slices(batches):
-            wanted = rows.column("wanted").to_numpy(zero_copy_only=False).astype(bool)
+            labelled = rows.column("wanted").is_valid().to_numpy(zero_copy_only=False)
+            wanted = rows.column("wanted").fill_null(False).to_numpy(zero_copy_only=False)
             words, pairs, starts = _features(rows.column("text"))
-            of_wanted = np.repeat(wanted, np.diff(starts))
+            of_wanted, of_labelled = (np.repeat(x, np.diff(starts)) for x in (wanted, labelled))
             for found in (words, pairs):
-                totals[0] += np.bincount(found[of_wanted], minlength=2 * BUCKETS + 1)
-                totals[1] += np.bincount(found, minlength=2 * BUCKETS + 1)
-        seen = np.flatnonzero(totals[1, :-1])
-        yield pa.record_batch([pa.array(seen), pa.array(totals[0, seen]), pa.array(totals[1, seen])], names=["bucket", "wanted", "seen"])
+                for total, part in zip(totals, (found[of_wanted], found[of_labelled], found)):
+                    total += np.bincount(part, minlength=2 * BUCKETS + 1)
+        seen = np.flatnonzero(totals[2, :-1])
+        yield pa.record_batch([pa.array(seen), *(pa.array(t[seen]) for t in totals)], names=["bucket", "wanted", "labelled", "seen"])
 
-    counts = labelled.mapInArrow(count, "bucket long, wanted long, seen long")
-    return counts.groupBy("bucket").agg(F.sum("wanted").alias("wanted"), F.sum("seen").alias("seen"))
+    counts = docs.mapInArrow(count, "bucket long, wanted long, labelled long, seen long")
+    return counts.groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("wanted", "labelled", "seen")))
 
 
 def fit_log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """The log ratio of both models for every bucket; 0 where too little was seen.
 
     Wanted are documents labelled with ``quality`` 1 and not ``toxic``.  At most
-    ``LABELLED_DOCS`` labelled documents are read, give or take a hundredth, picked by
-    the hash of their id.
+    ``LABELLED_DOCS`` labels are used, give or take a hundredth, picked by the hash of
+    their id.  The corpus is counted in full and its counts scaled to the number of
+    words in the labelled documents, so a rare word is not held against a text only
+    because few documents have labels.
     """
     labels = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
@@ -71,15 +74,16 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     share = LABELLED_DOCS / max(1, labels.count())
     if share < 1:
         labels = labels.where(F.xxhash64("doc_id") < (share * 2 - 1) * 2.0**63)
-    counts = stored(_bucket_counts(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("wanted", "text")), "bucket-counts")
+    counts = stored(_bucket_counts(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id", "left").select("wanted", "text")), "bucket-counts")
     ratios = np.zeros(2 * BUCKETS + 1, np.float64)
     for first in (0, BUCKETS):
         own = counts.where((F.col("bucket") >= first) & (F.col("bucket") < first + BUCKETS))
-        wanted, seen = own.agg(F.sum("wanted"), F.sum("seen")).first()
+        wanted, labelled, seen = own.agg(F.sum("wanted"), F.sum("labelled"), F.sum("seen")).first()
         if wanted:
-            found = own.where(F.col("seen") >= LEAST_SEEN).toArrow()
+            scaled = own.select("bucket", "wanted", (F.col("seen") * F.lit(labelled / seen)).alias("seen"))
+            found = scaled.where(F.greatest("wanted", "seen") >= LEAST_SEEN).toArrow()
             w, s = found["wanted"].to_numpy(), found["seen"].to_numpy()
-            ratios[found["bucket"].to_numpy()] = np.log((w + SMOOTHING * wanted / seen) / wanted) - np.log((s + SMOOTHING) / seen)
+            ratios[found["bucket"].to_numpy()] = np.log((w + SMOOTHING * wanted / labelled) / wanted) - np.log((s + SMOOTHING) / labelled)
     return ratios
 
 

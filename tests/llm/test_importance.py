@@ -30,6 +30,19 @@ def test_unwanted_documents_go_and_clean_ones_stay(spark):
     assert kept.count(1) in (0, 2)
 
 
+def test_unlabelled_noise_with_its_own_words_goes(spark):
+    """The texts are made up for the test: no label covers the noise, nor some of the clean texts' rare words."""
+    rand = random.Random(3)
+    clean, noise = [f"good{i}" for i in range(60)], [f"junk{i}" for i in range(20)]
+    rows = [(i, " ".join(rand.choices(noise if i % 4 == 3 else clean, k=60))) for i in range(1200)]
+    rows += [(i, " ".join([*rand.choices(clean, k=59), f"rare{i % 2}"])) for i in range(1200, 1300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(400) if i % 4 != 3], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in resample(docs, labels).collect()}
+    assert not [i for i in range(1200) if i % 4 == 3 and i in kept]
+    assert len([i for i in range(1300) if (i >= 1200 or i % 4 != 3) and i in kept]) >= 0.99 * 1000
+
+
 def test_kth_largest_matches_sorting(spark):
     rand = random.Random(2)
     values = [rand.gauss(0, 1) ** 3 for _ in range(3000)] + [0.25] * 500
