@@ -12,6 +12,7 @@ from pvlens.llm.importance import resample
 from pvlens.llm.language_model import score_texts
 from pvlens.llm.near_duplicates import near_duplicates
 from pvlens.llm.repeated_passages import remove_repeats
+from pvlens.llm.token_counts import count_tokens
 from pvlens.session import scratch_path
 from pvlens.sources.tables import read_table
 
@@ -75,3 +76,8 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats elsewhere, and a checksum of what is left without it."""
     found = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has, and which ones exceed a 1024-token window."""
+    return count_tokens(read_table(spark, tables_dir, "documents"))
