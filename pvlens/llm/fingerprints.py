@@ -21,8 +21,9 @@ COMMON_WORDS = (
     "con del el los las no para por se su y"
 ).split()
 CHAIN_WORDS = 2
-#: Rows for each range within which documents find their successor.
-RANGE_ROWS = 500
+#: Rows for each range within which documents find their successor, and ids looked at to cut it.
+RANGE_ROWS = 5000
+RANGE_KEYS = 10
 _FIRST = -(2**63)
 
 
@@ -32,7 +33,7 @@ def add_signatures(df: DataFrame, text: str, name: str) -> DataFrame:
     The text's beginning counts as an anchor.  Where all content words stand in one run, each begins a chain.
     """
     runs, plain = F.col(f"{name}_runs"), F.col(f"{name}_plain")
-    anchors = rf"(?<= )(?:(?:{'|'.join(COMMON_WORDS)}) )+"
+    anchors = rf"(?<= )(?:(?:{'|'.join(COMMON_WORDS)}) )++"
     df = df.withColumn(f"{name}_plain", F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" ")))
     filled = lambda parts: F.filter(parts, lambda part: F.trim(part) != "")
     df = df.withColumn(f"{name}_runs", filled(F.split(plain, anchors)))
@@ -67,7 +68,7 @@ def with_successors(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """
     rows = df.count()
     place = F.coalesce(F.col(key), F.lit(_FIRST))
-    bounds = range_bounds(df, key, max(1, min(rows // RANGE_ROWS, 100_000)))
+    bounds = range_bounds(df, key, max(1, min(rows // RANGE_ROWS, 100_000)), RANGE_KEYS)
     df = df.withColumn("_place", place).withColumn("_range", range_number(place, bounds)).withColumn("_after", F.lit(0))
     first = df.groupBy("_range").agg(F.min("_place").alias("_place"))
     by_range = Window.orderBy("_range")

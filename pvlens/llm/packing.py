@@ -25,6 +25,8 @@ SEQUENCE_TOKENS = 2048
 #: Closes every document.
 END_ID = 1
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: What the vocabulary reads as one special token wherever a text holds it, and its id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How the byte-level vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,7 +37,7 @@ def _encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 def _id_rows(arrays: list[np.ndarray]) -> pa.Array:
@@ -51,7 +53,7 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int = END_ID) -> DataFram
 
     Returns ``doc_id``, ``part``, ``before`` (tokens ahead of it in the partition),
     ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit).  A null or empty text
-    has the end id alone.  Strings that look like special tokens are plain text.
+    has the end id alone.  The text of a special token counts as that token.
     """
 
     def encode(batches):
@@ -59,7 +61,7 @@ def tokenize(docs: DataFrame, ranks_path: str, end_id: int = END_ID) -> DataFram
         end = np.array([end_id], "<u4")
         for rows in text_slices(batches):
             ids = [
-                np.array([*encoding.encode_ordinary(text), end_id], "<u4") if text else end
+                np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4") if text else end
                 for text in rows.column("text").to_pylist()
             ]
             sizes = np.array([len(x) for x in ids], np.int64)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pvlens.llm.stored import stored
 
-_MARKS = r"^(?:>[ \t]?)+"
+_MARKS = r"^(?:>[ \t]?)++"
 #: Quoted turns that are looked up together with a message's own text, one by one.
 CONTEXT_TURNS = 3
 

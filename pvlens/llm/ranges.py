@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 KEYS_PER_RANGE = 100
 
 
-def range_bounds(df: DataFrame, key: str, ranges: int) -> list[int]:
+def range_bounds(df: DataFrame, key: str, ranges: int, keys_per_range: int = KEYS_PER_RANGE) -> list[int]:
     """The lowest key of every range but the first.
 
     Bounds come from keys chosen by their hash, so they depend on the data alone and
     never on how Spark reads it.  They only place rows; every row gets a range.
     """
     keys = df.where(F.col(key).isNotNull()).select(key)
-    every = max(1, keys.count() // (ranges * KEYS_PER_RANGE))
+    every = max(1, keys.count() // (ranges * keys_per_range))
     chosen = sorted({r[0] for r in keys.where(F.pmod(F.xxhash64(key), F.lit(every)) == 0).distinct().collect()})
     return sorted({chosen[len(chosen) * i // ranges] for i in range(1, ranges)}) if chosen else []
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pvlens.llm.automata import Acceptor, one_edit_pairs
-from pvlens.llm.stored import stored
+from pvlens.llm.stored import broadcast_if_small, stored
 
 #: Words that a task takes at once, on average.
 TASK_WORDS = 50_000
@@ -144,8 +144,9 @@ def spelling_variants(words: DataFrame, least_letters: int = 7, least_count: int
     vocabulary = stored(counted.where(F.col("n") >= least_count), "vocabulary")
 
     places = _shared(_split_crowded(_halves(vocabulary).where(F.col("size") >= least_letters)))
-    lengths = places.groupBy(*_PLACE).agg(F.ceil(F.count(F.lit(1)) / TASK_WORDS).alias("tasks"))
-    dealt = places.join(lengths, _PLACE).withColumn("task", F.pmod(F.xxhash64("shared"), F.col("tasks"))).select("word", "n", *_PLACE, "task")
+    lengths = stored(places.groupBy(*_PLACE).agg(F.ceil(F.count(F.lit(1)) / TASK_WORDS).alias("tasks")), "word-lengths")
+    # Broadcast, so that words are dealt out by their task and not by their length.
+    dealt = places.join(broadcast_if_small(lengths), _PLACE).withColumn("task", F.pmod(F.xxhash64("shared"), F.col("tasks"))).select("word", "n", *_PLACE, "task")
     near = dealt.groupBy(*_PLACE, "task").applyInArrow(_near_words, "word string, n_near long, form string, form_n long")
     near = near.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("form_n")).alias("less"), "form")).alias("best"))
 

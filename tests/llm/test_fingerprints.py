@@ -30,7 +30,7 @@ def test_every_column_matches_the_plain_rules(spark, monkeypatch, range_rows):
     rand = random.Random(5)
     vocabulary = [*fp.COMMON_WORDS[:12], *(f"w{i}é" for i in range(40))]
     rows = [(i * 7, " ".join(rand.choices(vocabulary, k=rand.randint(1, 60)))) for i in range(40)]
-    rows += [(1000, None), (1001, ""), (1002, "none common here"), (1003, "The of, AND."), (1004, "word the " * 9000), (None, "the id is missing")]
+    rows += [(1000, None), (1001, ""), (1002, "none common here"), (1003, "The of, AND."), (1004, "word the " * 9000), (1005, "word " + "of the " * 50_000 + "end"), (None, "the id is missing")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, edited string").repartition(4)
     got = {r.doc_id: r for r in fp.fingerprints_with_edits(docs).collect()}
     assert len(got) == len(rows)

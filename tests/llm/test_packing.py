@@ -9,16 +9,14 @@ import pytest
 
 from pvlens.llm import packing
 
-ROWS = [(1, "A small text."), (2, None), (3, ""), (3, "The same id again"), (None, "no id"), (5, "word " * 900), (6, "<|endoftext|> é 漢字 x")]
+ROWS = [(1, "A small text."), (2, None), (3, ""), (3, "The same id again"), (None, "no id"), (5, "word " * 900), (6, "see<|endoftext|> é 漢字 x")]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
-    found = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
 def test_pieces_hold_every_id_once(spark, tokenizer):

@@ -18,6 +18,7 @@ MESSAGES = [
     (19, None, "> Hello?\nno time"),
     (20, 11, "> Hello?\n" + "long " * 20_000),
     (20, 11, "> Hello?\nthe same id again"),
+    (21, 12, ">" * 100_000 + " Thanks!\n" + "> " * 50_000),
 ]
 
 
@@ -28,7 +29,7 @@ def test_messages_find_what_they_answer(spark):
     places = {r.message_id: (r.conversation_id, r.depth, r.reply_to) for r in got}
     assert places == {
         10: (10, 0, None), 11: (10, 1, 10), 12: (10, 2, 11), 13: (10, 1, 10), 14: (14, 0, None), 15: (10, 3, 12),
-        16: (16, 0, None), 17: (17, 0, None), 18: (18, 0, None), None: (None, 0, None), 19: (19, 0, None), 20: (16, 1, 16),
+        16: (16, 0, None), 17: (17, 0, None), 18: (18, 0, None), None: (None, 0, None), 19: (19, 0, None), 20: (16, 1, 16), 21: (10, 3, 12),
     }
     assert not [r for r in got if ">" in r.text]
     assert {r.message_id: r.text for r in got}[12] == "Thanks!"
