@@ -13,8 +13,8 @@ DOTTED_QUAD = r"\A([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
-# Epoch seconds outside this range cannot be a real log time; they give no date.
-MAX_ABS_EPOCH_SECONDS = 100_000_000_000
+# The last epoch second that Spark's timestamps hold; beyond it, either way, there is no date.
+MAX_ABS_EPOCH_SECONDS = (2**63 - 1) // MICROS_PER_SECOND
 
 
 def url_without_params(url: Column) -> Column:

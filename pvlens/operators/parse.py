@@ -28,8 +28,9 @@ def drop_null_messages(messages: DataFrame) -> DataFrame:
 
 
 def field_count(value: Column) -> Column:
-    """Fields of a line, from its separators: filters on it need not split the line."""
-    return F.length(value) - F.length(F.replace(value, F.lit(FIELD_SEPARATOR), F.lit(""))) + 1
+    """Fields of a line, from its one-byte separators: filters on it need not split the line."""
+    without = F.replace(value, F.lit(FIELD_SEPARATOR), F.lit(""))
+    return F.octet_length(value) - F.octet_length(without) + 1
 
 
 def _typed_field(text: Column, type_name: str) -> Column:

@@ -21,13 +21,10 @@ from pvlens.schemas import MESSAGE_SCHEMA
 from pvlens.session import scratch_path
 from pvlens.sources import models as store
 from pvlens.sources.tables import read_model_tables, table_path
-from pvlens.sources.topics import MessageSource, TopicSink, rate_cap
+from pvlens.sources.topics import MessageSource, TopicSink
 from pvlens.streaming import jobs
 from pvlens.streaming.models import ModelTracker
 
-RATE_PER_PARTITION = 10_000
-TOPIC_PARTITIONS = 12
-
 
 def message_files(tables_dir: str) -> str:
     """A path the file stream source accepts for the stored messages.
@@ -65,7 +62,7 @@ def _scoring_parts(spark, tables_dir, as_of, name, keyed=True):
     sink = TopicSink(path=f"{root}/topic", keyed=keyed)
     tracker = ModelTracker(spark, meta, nodes, jobs.FOREST_KINDS, f"{root}/checkpoint_models")
     body = jobs.ScoringJob(lookups(spark, tables_dir), tracker, sink, jobs.fixed_clock(as_of))
-    return root, sink, body
+    return root, sink, jobs.capped(body, jobs.RATE_PER_PARTITION, None, jobs.SCORING_INTERVAL_S)
 
 
 def score_stream_to_topic(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -158,9 +155,8 @@ def batch_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 class PartitionLedger:
     """Records, per batch and topic partition, how many records and which offsets it took."""
 
-    def __init__(self, log_path: str, cap: int):
+    def __init__(self, log_path: str):
         self.log_path = log_path
-        self.cap = cap
 
     def __call__(self, batch, batch_id):
         per_partition = batch.groupBy("partition").agg(
@@ -171,19 +167,22 @@ class PartitionLedger:
         per_partition.write.mode("overwrite").parquet(f"{self.log_path}/batch_id={batch_id}")
 
 
-def stream_bounded_batches(spark: SparkSession, tables_dir: str, interval_seconds: int = 5,
-                           rate: int = RATE_PER_PARTITION) -> DataFrame:
-    """Per batch and topic partition: records taken and their offset range.
+def stream_bounded_batches(spark: SparkSession, tables_dir: str, interval_s: float = jobs.SCORING_INTERVAL_S,
+                           rate: int = jobs.RATE_PER_PARTITION, source: MessageSource | None = None) -> DataFrame:
+    """Per timed batch and topic partition: records taken, ``rate`` x ``interval_s`` at most, and their offset range.
 
-    On Kafka the batch cap is ``maxOffsetsPerTrigger`` = rate x interval x partitions;
-    a file source is capped by files per trigger.
+    ``source`` replaces the stored messages.
     """
     root = scratch_path(spark, "bounded")
-    cap = rate * interval_seconds
-    ledger = PartitionLedger(f"{root}/ledger", cap)
-    source = MessageSource(path=message_files(tables_dir), max_files_per_trigger=1,
-                           max_records_per_trigger=rate_cap(rate, interval_seconds, TOPIC_PARTITIONS))
-    jobs.start_stream(spark, source, ledger, f"{root}/checkpoint", None, "bounded").awaitTermination()
+    ledger = PartitionLedger(f"{root}/ledger")
+    query = jobs.start_stream(
+        spark, source or MessageSource(path=message_files(tables_dir)), jobs.capped(ledger, rate, interval_s, interval_s),
+        f"{root}/checkpoint", interval_s, "bounded",
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return spark.read.schema(
         "batch_id BIGINT, partition INT, n_records BIGINT, min_offset BIGINT, max_offset BIGINT"
     ).parquet(ledger.log_path).select("batch_id", "partition", "n_records", "min_offset", "max_offset")

@@ -55,3 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/pvlens-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_path` named in this run, once nothing reads it any more."""
+    if not path.startswith(f"{checkpoint_root(spark)}/pvlens-"):
+        raise ValueError(f"{path} is not a scratch folder")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)

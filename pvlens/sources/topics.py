@@ -28,8 +28,8 @@ class MessageSource:
     ``kafka`` holds the consumer options (``kafka.bootstrap.servers``,
     ``subscribe``, ``startingOffsets``, ``kafka.security.protocol``, ...);
     otherwise ``path`` names Parquet files with the seven message columns.
-    ``max_records_per_trigger`` caps a batch (``maxOffsetsPerTrigger`` on Kafka);
-    ``max_files_per_trigger`` caps a file batch.
+    ``max_records_per_trigger`` caps a batch over all partitions (``maxOffsetsPerTrigger``
+    on Kafka); ``max_files_per_trigger`` caps a file batch.
     """
 
     path: str | None = None
@@ -68,11 +68,6 @@ def decode_kafka(raw: DataFrame) -> DataFrame:
     )
 
 
-def rate_cap(rate_per_partition: int, interval_seconds: int, n_partitions: int) -> int:
-    """Records per trigger for a per-partition rate over a trigger interval."""
-    return rate_per_partition * interval_seconds * n_partitions
-
-
 @dataclass
 class TopicSink:
     """Where published messages go.

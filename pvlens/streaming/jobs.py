@@ -37,10 +37,13 @@ from pvlens.schemas import NARROW_COLUMNS, NARROW_NAMES, WIDE_NAMES
 from pvlens.sources import models as store
 from pvlens.sources.tables import spread_small_scan
 from pvlens.sources.topics import MessageSource, TopicSink
+from pvlens.streaming.capped import CappedBatches
 from pvlens.streaming.models import ModelTracker
 
-SCORING_INTERVAL = "5 seconds"
-AUDIT_INTERVAL = "20 seconds"
+SCORING_INTERVAL_S = 5
+AUDIT_INTERVAL_S = 20
+#: Records a second that a job takes from one topic partition.
+RATE_PER_PARTITION = 10_000
 FOREST_KINDS = [store.WAP_FOREST, store.PC_FOREST]
 AUDIT_KINDS = [store.AUDIT_TREE]
 
@@ -145,30 +148,38 @@ def read_audit_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_stream(spark: SparkSession, source: MessageSource, body, checkpoint: str,
-                 interval: str | None, name: str) -> StreamingQuery:
-    """Start ``body`` over ``source`` with a checkpoint; ``interval`` None drains what is there."""
+                 interval_s: float | None, name: str) -> StreamingQuery:
+    """Start ``body`` over ``source`` with a checkpoint, every ``interval_s`` seconds; None drains what is there."""
     writer = source.read_stream(spark).writeStream.queryName(name).foreachBatch(body)
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
+    writer = writer.trigger(availableNow=True) if interval_s is None else writer.trigger(processingTime=f"{interval_s} seconds")
     return writer.start()
 
 
+def capped(body, rate: int, interval_s: float | None, default_s: float) -> CappedBatches:
+    """``body`` behind the rate cap.  A run that drains stored messages keeps the cap but does not wait."""
+    return CappedBatches(body, int(rate * (interval_s or default_s)), interval_s or 0.0)
+
+
 def scoring_job(spark: SparkSession, source: MessageSource, sink: TopicSink, lookups: Lookups,
                 meta: DataFrame, nodes: DataFrame, checkpoint: str, clock=None,
-                interval: str | None = SCORING_INTERVAL) -> StreamingQuery:
-    """Start the scoring job; the model log lives beside the checkpoint."""
+                interval_s: float | None = SCORING_INTERVAL_S, rate: int = RATE_PER_PARTITION) -> StreamingQuery:
+    """Start the scoring job; the model log lives beside the checkpoint.
+
+    Of any topic partition a batch holds at most ``rate`` records for each second of the interval.
+    """
     tracker = ModelTracker(spark, meta, nodes, FOREST_KINDS, f"{checkpoint.rstrip('/')}_models")
-    body = ScoringJob(lookups, tracker, sink, clock or wall_clock())
-    return start_stream(spark, source, body, checkpoint, interval, f"scoring-{os.path.basename(checkpoint)}")
+    body = capped(ScoringJob(lookups, tracker, sink, clock or wall_clock()), rate, interval_s, SCORING_INTERVAL_S)
+    return start_stream(spark, source, body, checkpoint, interval_s, f"scoring-{os.path.basename(checkpoint)}")
 
 
 def audit_job(spark: SparkSession, source: MessageSource, table_path: str, lookups: Lookups,
               meta: DataFrame, nodes: DataFrame, checkpoint: str, clock=None, dt_value: str | None = None,
-              interval: str | None = AUDIT_INTERVAL) -> StreamingQuery:
-    """Start the audit job; ``dt_value`` None stores each batch under its clock minus two days."""
+              interval_s: float | None = AUDIT_INTERVAL_S, rate: int = RATE_PER_PARTITION) -> StreamingQuery:
+    """Start the audit job, capped like the scoring job; ``dt_value`` None stores each batch under its clock minus two days."""
     tracker = ModelTracker(spark, meta, nodes, AUDIT_KINDS, f"{checkpoint.rstrip('/')}_models")
-    body = AuditJob(lookups, tracker, table_path, clock or wall_clock(), dt_value)
-    return start_stream(spark, source, body, checkpoint, interval, f"audit-{os.path.basename(checkpoint)}")
+    body = capped(AuditJob(lookups, tracker, table_path, clock or wall_clock(), dt_value), rate, interval_s, AUDIT_INTERVAL_S)
+    return start_stream(spark, source, body, checkpoint, interval_s, f"audit-{os.path.basename(checkpoint)}")
 
 
 def parsed_stream(messages: DataFrame) -> DataFrame:

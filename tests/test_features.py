@@ -113,3 +113,11 @@ def test_features_never_null_and_parse_keeps_every_row(spark, texts):
     assert all(v is not None for row in out for v in row)
     parsed = parse_messages(_messages(spark, texts))
     assert parsed.count() == len(texts)
+
+
+def test_a_log_time_in_milliseconds_still_has_a_date(spark):
+    from pvlens.functions.text import epoch_seconds_to_date, epoch_seconds_to_timestamp
+
+    times = spark.createDataFrame([(1_772_409_600,), (1_772_409_600_000,), (2**62,), (-(2**62),), (None,)], "t long")
+    got = times.select(F.year(epoch_seconds_to_date(F.col("t"))).alias("d"), F.year(epoch_seconds_to_timestamp(F.col("t"))).alias("ts")).collect()
+    assert [r.d for r in got] == [r.ts for r in got] == [2026, 58135, None, None, None]

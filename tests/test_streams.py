@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from pvlens.plans import staging, streams
+from pvlens.sources.topics import MessageSource
+from pvlens.streaming.capped import CappedBatches
 
 
 def _messages(df):
@@ -53,11 +57,38 @@ def test_batch_row_count_counts_non_null_values(spark, odd_dir):
     assert row["n_batches"] >= 1
 
 
-def test_bounded_batches_cover_every_offset_once(spark, small_dir):
+@pytest.mark.parametrize("segments", [1, 3])
+def test_no_batch_takes_more_than_the_cap_from_a_partition(spark, odd_dir, scratch, segments):
+    messages = staging.read_raw_messages(spark, odd_dir)
+    for n in range(segments):
+        part = messages.where(F.least(F.floor(F.col("offset") / 150), F.lit(segments - 1)) == n)
+        (part if segments == 1 else part.coalesce(1)).write.mode("append").parquet(f"{scratch}/topic")
+    source = MessageSource(path=f"{scratch}/topic", max_files_per_trigger=None if segments == 1 else 1)
+    ledger = streams.stream_bounded_batches(spark, odd_dir, interval_s=0.1, rate=600, source=source).toPandas()
+    assert ledger.n_records.sum() == messages.count()
+    assert ledger.n_records.max() <= 60 and ledger.batch_id.nunique() >= 3
+    for _, taken in ledger.sort_values("batch_id").groupby("partition"):
+        assert (taken.min_offset.iloc[1:].values > taken.max_offset.iloc[:-1].values).all()
+
+
+def test_the_default_run_covers_every_record(spark, small_dir):
     ledger = streams.stream_bounded_batches(spark, small_dir)
-    total = ledger.agg(F.sum("n_records")).collect()[0][0]
-    assert total == staging.read_raw_messages(spark, small_dir).count()
-    assert ledger.filter(F.col("n_records") > 50_000).count() == 0
+    assert ledger.agg(F.sum("n_records")).first()[0] == staging.read_raw_messages(spark, small_dir).count()
+
+
+def test_shares_are_processed_an_interval_apart(spark, odd_dir):
+    started = []
+    body = CappedBatches(lambda batch, number: started.append((number, time.monotonic(), batch.count())), 200, 1.0)
+    body(staging.read_raw_messages(spark, odd_dir), 3)
+    numbers, times, counts = zip(*started)
+    assert list(numbers) == list(range(3 << 20, (3 << 20) + len(numbers))) and sum(counts) == staging.read_raw_messages(spark, odd_dir).count()
+    assert all(b - a > 0.9 for a, b in zip(times, times[1:]))
+
+
+def test_a_capped_scoring_run_publishes_the_same(spark, small_dir, monkeypatch):
+    whole = _messages(streams.score_stream_to_topic(spark, small_dir))
+    monkeypatch.setattr(streams.jobs, "RATE_PER_PARTITION", 12)
+    assert _messages(streams.score_stream_to_topic(spark, small_dir)) == whole
 
 
 def test_sql_over_batch_default_counts_non_null_values(spark, small_dir):
