@@ -9,6 +9,7 @@ the live job would have published or stored for the same messages.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pvlens.operators.parse import keep_unparsed_as_blank, parse_messages
 from pvlens.plans.inputs import DEFAULT_AS_OF, lookups
-from pvlens.schemas import MESSAGE_SCHEMA
+from pvlens.schemas import FIELD_SEPARATOR, MESSAGE_SCHEMA, RAW_FIELD_NAMES
 from pvlens.session import scratch_path
 from pvlens.sources import models as store
 from pvlens.sources.tables import read_model_tables, table_path
@@ -362,3 +363,39 @@ def stream_model_refresh(spark: SparkSession, tables_dir: str, source: MessageSo
     body = jobs.RefreshingScorer(agent_rules(spark, tables_dir), tracker, f"{root}/table")
     jobs.start_stream(spark, source, body, f"{root}/checkpoint", None, "model_refresh").awaitTermination()
     return spark.read.schema(jobs.REFRESH_TABLE_SCHEMA).parquet(body.table_path).drop("batch_id")
+
+
+def closing_message(spark: SparkSession, year: int) -> DataFrame:
+    """A message from far ahead that matches nothing: it tells a stream that no earlier one will come."""
+    fields = {"page_pv_id": "end of topic", "refer_pv_id": "before the end", "log_time": "0"}
+    line = FIELD_SEPARATOR.join(fields.get(name, "") for name in RAW_FIELD_NAMES)
+    return spark.createDataFrame([(None, line, None, 0, 0, dt.datetime(year, 1, 1), 0)], MESSAGE_SCHEMA).coalesce(1)
+
+
+def run_page_dwell(spark: SparkSession, source: MessageSource, root: str) -> None:
+    """Match page views with those opened from them, as far as ``source`` has messages; a later call goes on from there."""
+    from pvlens.streaming.operators import page_dwell
+
+    closing = f"{root}/closing"
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(closing)
+    messages = source.read_stream(spark).unionByName(MessageSource(path=closing).read_stream(spark))
+    query = page_dwell(messages, jobs.parsed_stream).writeStream.format("parquet").option("path", f"{root}/table")
+    query.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+
+def finish_page_dwell(spark: SparkSession, source: MessageSource, root: str) -> DataFrame:
+    """Close a topic that has ended and return every page view with its followers.
+
+    A live job needs no closing: its later messages show which views are complete.
+    """
+    run_page_dwell(spark, source, root)
+    # The first closing message moves the watermark, and the batch of the second one applies it.
+    for year in (2200, 2201):
+        closing_message(spark, year).write.mode("append").parquet(f"{root}/closing")
+        run_page_dwell(spark, source, root)
+    return spark.read.schema("page_pv_id STRING, n_next BIGINT, dwell_s BIGINT").parquet(f"{root}/table")
+
+
+def page_dwell_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long visitors stay on each page view and how many views they open from it, over both stored topic segments."""
+    return finish_page_dwell(spark, MessageSource(path=table_path(tables_dir, "pv_messages*")), scratch_path(spark, "page-dwell"))

@@ -22,6 +22,7 @@ from pvlens.operators.scoring import segment_score
 from pvlens.plans.inputs import detail_rows
 from pvlens.schemas import NARROW_COLUMNS
 from pvlens.session import scratch_path
+from pvlens.sources import compaction
 from pvlens.sources import models as store
 from pvlens.sources.tables import read_messages, read_model_tables
 
@@ -108,6 +109,17 @@ def write_detail_by_event_date(spark: SparkSession, tables_dir: str, path: str |
     return stored.select("partition", "offset", "dt", "page_pv_id", "log_time", "business")
 
 
+def compact_detail(spark: SparkSession, path: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Merge the small files of the narrow detail table at ``path``; return each partition's rows and files before and after."""
+    count_files = lambda name: compaction.table_files(spark, path).groupBy("dt").agg(F.count(F.lit(1)).alias(name))
+    before = count_files("n_files_before").checkpoint()
+    compaction.compact(spark, path, NARROW_TABLE_SCHEMA, target_bytes)
+    rows = compaction.read_compacted(spark, path, NARROW_TABLE_SCHEMA).groupBy("dt").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("page_pv_id").alias("n_pv_ids")
+    )
+    return rows.join(before, "dt").join(count_files("n_files_after"), "dt")
+
+
 BACKFILL_SCHEMA = (
     "partition INT, offset BIGINT, page_pv_id STRING, business STRING, models_date STRING, "
     "incoming_is_abnormal DOUBLE, is_abnormal DOUBLE, dt STRING"
