@@ -59,11 +59,28 @@ def _use_udf(model: SavedModel) -> bool:
     return model.n_nodes > MAX_EXPRESSION_NODES or not _is_binary(model)
 
 
+def _votes(model: SavedModel) -> bool:
+    """Whether the model's own metadata has its trees vote; the trees of other forests are averaged."""
+    return model.algo.lower().startswith("classification")
+
+
 def _check_classifier(model: SavedModel) -> None:
-    if not model.algo.lower().startswith("classification"):
+    if not _votes(model):
         raise ValueError(f"{model.path}: only classification models are scored by vote")
 
 
+def mean_score(model: SavedModel) -> Column:
+    """The weighted mean of the leaves that the row reaches."""
+    if model.n_nodes > MAX_EXPRESSION_NODES:
+        from pvlens.operators.tree_udf import forest_mean_udf
+
+        return forest_mean_udf(model)(F.array(*_slots()))
+    total = F.lit(0.0)
+    for tree, weight in zip(model.trees, model.weights):
+        total = total + tree_expression(tree) * F.lit(float(weight))
+    return total / F.lit(float(sum(model.weights)))
+
+
 def votes_for_one(model: SavedModel) -> Column:
     """Summed weight of the trees whose leaf predicts class 1.0 (binary models)."""
     total = F.lit(0.0)
@@ -79,8 +96,9 @@ def vote_score(votes_1: Column, model: SavedModel) -> Column:
 
 
 def forest_score_expression(model: SavedModel) -> Column:
-    """The forest's vote as one expression (each tree referenced once)."""
-    _check_classifier(model)
+    """The forest's vote, or its mean for a regression forest, as one expression (each tree referenced once)."""
+    if not _votes(model):
+        return mean_score(model)
     if _use_udf(model):
         from pvlens.operators.tree_udf import forest_vote_udf
 

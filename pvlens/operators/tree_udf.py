@@ -81,3 +81,16 @@ def forest_vote_udf(model: SavedModel):
         return pd.DataFrame({"votes_1": votes_1, "score": best})
 
     return vote
+
+
+def forest_mean_udf(model: SavedModel):
+    """A pandas UDF mapping the feature array to the weighted mean of the leaves under ``model``."""
+    trees = [_tree_arrays(t) for t in model.trees]
+    weights = np.array(model.weights, dtype=float)
+
+    @F.pandas_udf("double")
+    def mean(features: pd.Series) -> pd.Series:
+        x = np.stack(features.to_numpy()) if len(features) else np.zeros((0, 8))
+        return pd.Series(sum(w * _walk(a, x) for a, w in zip(trees, weights)) / weights.sum())
+
+    return mean

@@ -24,6 +24,7 @@ from pvlens.sources import models as store
 from pvlens.sources.tables import read_model_tables, table_path
 from pvlens.sources.topics import MessageSource, TopicSink
 from pvlens.streaming import jobs
+from pvlens.streaming.capped import DailyBatches
 from pvlens.streaming.models import ModelTracker
 
 
@@ -348,21 +349,26 @@ def hourly_views_watermarked(spark: SparkSession, tables_dir: str, source: Messa
     return hourly_totals(increments)
 
 
-def stream_model_refresh(spark: SparkSession, tables_dir: str, source: MessageSource) -> DataFrame:
-    """Score a message stream whose batches each hold one broker day, refreshing the forests
-    between batches; one row per parsed line with the model paths used for it.
+def refresh_models_daily(spark: SparkSession, tables_dir: str, source: MessageSource, root: str, wrap=lambda body: body) -> DataFrame:
+    """Score ``source`` day by day into a table under ``root``, and go on from there when called again.
 
-    ``source`` delivers the batches (for stored messages: one file per day, one
-    file per trigger, in day order).
+    ``wrap`` may put something around the scorer of one day.
     """
     from pvlens.plans.inputs import agent_rules
 
     meta, nodes = read_model_tables(spark, tables_dir)
-    root = scratch_path(spark, "model-refresh")
     tracker = ModelTracker(spark, meta, nodes, jobs.FOREST_KINDS, f"{root}/checkpoint_models")
-    body = jobs.RefreshingScorer(agent_rules(spark, tables_dir), tracker, f"{root}/table")
-    jobs.start_stream(spark, source, body, f"{root}/checkpoint", None, "model_refresh").awaitTermination()
-    return spark.read.schema(jobs.REFRESH_TABLE_SCHEMA).parquet(body.table_path).drop("batch_id")
+    scorer = jobs.RefreshingScorer(agent_rules(spark, tables_dir), tracker, f"{root}/table")
+    jobs.start_stream(spark, source, DailyBatches(wrap(scorer)), f"{root}/checkpoint", None, "model_refresh").awaitTermination()
+    return spark.read.schema(jobs.REFRESH_TABLE_SCHEMA).parquet(scorer.table_path).drop("batch_id")
+
+
+def stream_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the stored messages as a stream, one broker day at a time, switching to newer forests between days.
+
+    One row per parsed line with the paths of the two forests in use.
+    """
+    return refresh_models_daily(spark, tables_dir, MessageSource(path=message_files(tables_dir)), scratch_path(spark, "model-refresh"))
 
 
 def closing_message(spark: SparkSession, year: int) -> DataFrame:

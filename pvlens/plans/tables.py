@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pvlens.functions.text import epoch_seconds_to_date, timestamp_to_date
 from pvlens.operators import parse
 from pvlens.operators.detail import project_narrow
-from pvlens.operators.features import with_slots
-from pvlens.operators.scoring import segment_score
-from pvlens.plans.inputs import detail_rows
+from pvlens.operators.scoring import UNKNOWN_SEGMENT_SCORE
+from pvlens.plans.comparison import daily_forests, with_daily_scores
+from pvlens.plans.inputs import detail_rows, feature_rows
 from pvlens.schemas import NARROW_COLUMNS
 from pvlens.session import scratch_path
 from pvlens.sources import compaction
-from pvlens.sources import models as store
 from pvlens.sources.tables import read_messages, read_model_tables
 
 QUARANTINE_SCHEMA = (
@@ -129,40 +128,21 @@ BACKFILL_SCHEMA = (
 def backfill_scores_batch(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Score every parsed line with the forests in force on its broker date; store by event date.
 
-    The broker dates are few (one per day of history), so the models are chosen
-    per date on the driver from one validation of the store; each row is then
-    scored by the forest pair of its date in one projection and written in one
-    job.
+    All forests are applied in one scan.  The job fails if a date has views of a segment
+    but no forest for it.
     """
     path = path or f"{scratch_path(spark, 'backfill')}/table"
     meta, nodes = read_model_tables(spark, tables_dir)
-    rows = with_slots(detail_rows(spark, tables_dir)).withColumn("_bday", timestamp_to_date(F.col("timestamp")))
-    days = sorted(r["_bday"] for r in rows.select("_bday").distinct().collect())
-    loadable = store.all_loadable_paths(meta, nodes)
-    pairs: dict[tuple[str, str], list] = {}
-    for day in days:
-        chosen = store.pick_paths(loadable, day, kinds=[store.WAP_FOREST, store.PC_FOREST])
-        missing = [k for k, p in chosen.items() if not p]
-        if missing:
-            raise RuntimeError(f"no loadable model for {', '.join(missing)} at {day}; the backfill cannot run")
-        pairs.setdefault((chosen[store.WAP_FOREST], chosen[store.PC_FOREST]), []).append(day)
-    loaded = store.load_models(meta, nodes, [p for pair in pairs for p in pair])
-    business = F.col("business")
-    bday = F.col("_bday")
-    score = models_date = None
-    for (wap_path, pc_path), pair_days in pairs.items():
-        in_pair = bday.isin(pair_days)
-        pair_score = segment_score(business, loaded[wap_path], loaded[pc_path])
-        pair_date = F.when(business == "wap", F.lit(wap_path.split("/")[0])).when(
-            business == "pc", F.lit(pc_path.split("/")[0])
-        )
-        score = F.when(in_pair, pair_score) if score is None else score.when(in_pair, pair_score)
-        models_date = F.when(in_pair, pair_date) if models_date is None else models_date.when(in_pair, pair_date)
-    scored = rows.select(
+    rows = feature_rows(spark, tables_dir).withColumn("day", timestamp_to_date(F.col("timestamp")))
+    picks = daily_forests(rows, meta, nodes)
+    missing = sorted(f"{business} at {day}" for (day, business), paths in picks.items() if None in paths)
+    if missing:
+        raise RuntimeError(f"no loadable forest for {', '.join(missing)}; the backfill cannot run")
+    scored = with_daily_scores(spark, rows, meta, nodes, picks).select(
         "partition", "offset", "page_pv_id", "business",
-        models_date.alias("models_date"),
+        F.substring_index(F.get("paths", F.lit(0)), "/", 1).alias("models_date"),
         F.col("is_abnormal").alias("incoming_is_abnormal"),
-        score.alias("is_abnormal"),
+        F.coalesce(F.get("scores", F.lit(0)), F.lit(UNKNOWN_SEGMENT_SCORE)).alias("is_abnormal"),
         event_dt().alias("dt"),
     )
     _overwrite_partitions(scored, path, "dt")

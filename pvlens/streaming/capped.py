@@ -15,6 +15,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pvlens.functions.text import timestamp_to_date
 from pvlens.session import remove_scratch, scratch_path
 
 #: Offsets are counted in blocks of a fiftieth of the cap, so that no task has to order a partition's records.
@@ -38,13 +39,31 @@ def with_shares(batch: DataFrame, cap: int) -> DataFrame:
     return batch.withColumn("_block", block).join(shares, ["partition", "_block"]).drop("_block").select(*batch.columns, "share")
 
 
+def process_shares(batch: DataFrame, first: int, body: Callable[[DataFrame, int], None], interval_s: float = 0.0) -> None:
+    """Store ``batch`` once, by its column ``share``, and pass each share to ``body`` under the number ``first`` + share.
+
+    Shares go in order and begin ``interval_s`` seconds apart at least.
+    """
+    spark = batch.sparkSession
+    path = scratch_path(spark, "shares")
+    batch.repartition("share", F.pmod("offset", F.lit(spark.sparkContext.defaultParallelism))).write.partitionBy("share").parquet(path)
+    columns = [c for c in batch.columns if c != "share"]
+    stored = spark.read.schema(f"{batch.select(*columns)._jdf.schema().toDDL()}, share BIGINT").parquet(path)
+    due = time.monotonic()
+    for share in sorted(r["share"] for r in stored.select("share").distinct().collect()):
+        time.sleep(max(0.0, due - time.monotonic()))
+        due = time.monotonic() + interval_s
+        body(stored.where(F.col("share") == share).select(*columns), first + share)
+    remove_scratch(spark, path)
+
+
 @dataclass
 class CappedBatches:
     """A batch body that passes ``body`` at most ``cap`` records of any partition at once.
 
-    A batch within the cap goes on as it is.  A larger one is stored once, share by share,
-    and its shares begin ``interval_s`` seconds apart at least.  Shares are numbered alike when
-    a batch is replayed, so ``body`` sees the same records under the same number again.
+    A batch within the cap goes on as it is.  Of a larger one, the shares begin ``interval_s``
+    seconds apart at least.  Shares are numbered alike when a batch is replayed, so
+    ``body`` sees the same records under the same number again.
     """
 
     body: Callable[[DataFrame, int], None]
@@ -56,14 +75,16 @@ class CappedBatches:
         largest = batch.groupBy("partition").count().agg(F.max("count")).first()[0] or 0
         if largest <= self.cap:
             self.body(batch, first)
-            return
-        spark = batch.sparkSession
-        path = scratch_path(spark, "shares")
-        with_shares(batch, self.cap).repartition("share").write.partitionBy("share").parquet(path)
-        stored = spark.read.schema(f"{batch._jdf.schema().toDDL()}, share BIGINT").parquet(path)
-        due = time.monotonic()
-        for share in range(stored.agg(F.max("share")).first()[0] + 1):
-            time.sleep(max(0.0, due - time.monotonic()))
-            due = time.monotonic() + self.interval_s
-            self.body(stored.where(F.col("share") == share).drop("share"), first + share)
-        remove_scratch(spark, path)
+        else:
+            process_shares(with_shares(batch, self.cap), first, self.body, self.interval_s)
+
+
+@dataclass
+class DailyBatches:
+    """A batch body that passes ``body`` the messages of one UTC broker day at a time, the earliest first."""
+
+    body: Callable[[DataFrame, int], None]
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        day = F.unix_date(timestamp_to_date(F.col("timestamp"))).cast("long")
+        process_shares(batch.withColumn("share", day), batch_id * MAX_SHARES, self.body)
