@@ -16,12 +16,19 @@ from pvlens.functions.text import code_segment, ipv4_unsigned, url_host, url_wit
 
 # Row bounds under which a lookup side is broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
-# Agent rules are compiled into the query plan; this bounds the plan size.
-MAX_AGENT_RULES = 2_000
+# Agent rules compiled into one query plan; more are applied to the distinct agents, so many at a time.
+RULES_PER_PLAN = 400
 # Address ranges are bucketed by the top 16 bits of the address for the range join.
 IP_BUCKET_BITS = 16
 
-AGENT_FAMILIES = ("device", "brand", "os", "browser")
+FAMILY_COLUMNS = {
+    "device": ("vst_device_id", "vst_device_type"),
+    "brand": ("vst_device_brand", "vst_device_model"),
+    "os": ("vst_os_id", "vst_os_type", "vst_os_version"),
+    "browser": ("vst_browser_id", "vst_browser_type", "vst_browser_version"),
+}
+AGENT_FAMILIES = tuple(FAMILY_COLUMNS)
+AGENT_COLUMNS = [column for columns in FAMILY_COLUMNS.values() for column in columns]
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -58,12 +65,8 @@ def enrich_tracking_codes(views: DataFrame) -> DataFrame:
 def load_agent_rules(rules: DataFrame) -> dict[str, list[dict]]:
     """The agent rules by family, ordered by rank.
 
-    The rule table is configuration; its size is checked before it is brought to
-    the driver and compiled into expressions.
+    The rule table is configuration, written by hand, so the driver can hold it.
     """
-    n = rules.count()
-    if n > MAX_AGENT_RULES:
-        raise ValueError(f"{n} agent rules exceed the bound of {MAX_AGENT_RULES}")
     by_family: dict[str, list[dict]] = {}
     for row in rules.orderBy("family", "rank", "rule_id").collect():
         by_family.setdefault(row["family"], []).append(row.asDict())
@@ -96,7 +99,39 @@ def _group_one(agent: Column, pattern: str) -> Column:
 
 
 def enrich_user_agents(views: DataFrame, rules_by_family: dict[str, list[dict]]) -> DataFrame:
-    """Classify device, brand, OS and browser by the first matching rule of each family."""
+    """Classify device, brand, OS and browser by the first matching rule of each family.
+
+    Up to ``RULES_PER_PLAN`` rules are compiled into the plan.  With more, every distinct
+    agent is classified once and joined back.
+    """
+    rules = {family: rules_by_family.get(family, []) for family in AGENT_FAMILIES}
+    if sum(map(len, rules.values())) <= RULES_PER_PLAN:
+        return _match_agents(views, rules).drop(*(f"_ua_{family}" for family in AGENT_FAMILIES))
+    agents = _classified_agents(views.select("vst_user_agent").where("vst_user_agent IS NOT NULL").distinct(), rules)
+    return views.join(agents, "vst_user_agent", "left").select(*views.columns, *AGENT_COLUMNS)
+
+
+def _classified_agents(agents: DataFrame, rules: dict[str, list[dict]]) -> DataFrame:
+    """``agents`` with their classes, found with a bounded number of rules at a time, in order of rank."""
+    step = RULES_PER_PLAN // len(AGENT_FAMILIES)
+    found = agents
+    for begin in range(0, max(map(len, rules.values())), step):
+        matched = _match_agents(agents, {family: own[begin : begin + step] for family, own in rules.items()})
+        packed = [
+            F.when(F.col(f"_ua_{family}").isNotNull(), F.struct(*columns)).alias(f"_{family}") for family, columns in FAMILY_COLUMNS.items()
+        ]
+        matched = matched.select("vst_user_agent", *packed)
+        if begin:
+            later = matched.select(F.col("vst_user_agent").alias("_agent"), *(F.col(f"_{f}").alias(f"_later_{f}") for f in AGENT_FAMILIES))
+            matched = found.join(later, F.col("vst_user_agent") == F.col("_agent")).select(
+                "vst_user_agent", *(F.coalesce(f"_{f}", f"_later_{f}").alias(f"_{f}") for f in AGENT_FAMILIES)
+            )
+        found = matched.checkpoint()
+    return found.select("vst_user_agent", *(f"_{family}.{c}" for family, columns in FAMILY_COLUMNS.items() for c in columns))
+
+
+def _match_agents(views: DataFrame, rules_by_family: dict[str, list[dict]]) -> DataFrame:
+    """The classes by compiled rules, and the place of the rule that matched in ``_ua_<family>``."""
     agent = F.col("vst_user_agent")
     idx_cols = {
         f"_ua_{family}": _first_match_index(agent, rules_by_family.get(family, []))
@@ -108,7 +143,7 @@ def enrich_user_agents(views: DataFrame, rules_by_family: dict[str, list[dict]])
     os_rules = rules_by_family.get("os", [])
     browser = rules_by_family.get("browser", [])
     d, b, o, w = (F.col(f"_ua_{f}") for f in AGENT_FAMILIES)
-    out = staged.withColumns(
+    return staged.withColumns(
         {
             "vst_device_id": _pick(d, device, lambda r: F.lit(r["out_id"])).cast("int"),
             "vst_device_type": _pick(d, device, lambda r: F.lit(r["out_type"])).cast("string"),
@@ -124,7 +159,6 @@ def enrich_user_agents(views: DataFrame, rules_by_family: dict[str, list[dict]])
             ),
         }
     )
-    return out.drop(*idx_cols)
 
 
 def crawler_flag(agent: Column, rules_by_family: dict[str, list[dict]]) -> Column:
