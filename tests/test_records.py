@@ -128,12 +128,13 @@ def test_any_number_of_rules_matches_in_order_of_rank(spark, monkeypatch, per_pl
     size = 5_000 if per_plan == 400 else 120
     patterns = {f: [f"{f[0]}{i}x(\\d*)" if i % 3 else f"{f[0]}{i}x" for i in range(size // 4)] for f in enrich.AGENT_FAMILIES}
     rules = [(0, f, rank, p, rank, f"type {rank}", f"brand {rank}") for f, own in patterns.items() for rank, p in enumerate(own)]
+    compiled = {f: list(map(re.compile, own)) for f, own in patterns.items()}
     agents = [None, "", "none"] + [f"d{i}x7 b{i * 7 % 1300}x o{i + 1}x55 b{i}x1 d{i // 2}x" for i in range(0, size // 4, 9)]
     views = spark.createDataFrame([(i, a) for i, a in enumerate(agents * 2)], "n INT, vst_user_agent STRING")
     got = {r.n: r for r in enrich.enrich_user_agents(views, enrich.load_agent_rules(spark.createDataFrame(rules, RULE_SCHEMA))).collect()}
     assert len(got) == len(agents) * 2
     for n, agent in enumerate(agents * 2):
-        first = {f: next(((i, m) for i, p in enumerate(own) if (m := re.search(p, agent or ""))), None) for f, own in patterns.items()}
+        first = {f: next(((i, m) for i, p in enumerate(own) if (m := p.search(agent or ""))), None) for f, own in compiled.items()}
         version = lambda f: (first[f][1].group(1) or None) if first[f] and first[f][1].re.groups else None
         place = lambda f: first[f] and first[f][0]
         assert (got[n].vst_device_id, got[n].vst_os_id, got[n].vst_browser_id) == (place("device"), place("os"), place("browser"))
