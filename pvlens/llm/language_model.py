@@ -133,10 +133,10 @@ def _gradient_sums(texts: DataFrame, factors: np.ndarray, frequent: np.ndarray)
 
     # One set of sums for each core, however many partitions the texts have.
     texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
-    found = texts.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums, np.float32).astype(np.float64))
+    found = texts.mapInArrow(add_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums, np.float32))
     total = found.treeReduce(lambda a, b: a + b, depth=3)
     shared.unpersist()
-    return total.reshape(2, 3, CONTEXTS, CLASSES)
+    return total.reshape(2, 3, CONTEXTS, CLASSES).astype(np.float64)
 
 
 def _sorted_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -167,15 +167,14 @@ def score_texts(docs: DataFrame, held_out, rounds: int = ROUNDS) -> DataFrame:
     plain = common != END
     top = np.argsort(-common_counts[plain], kind="stable")[:FREQUENT]
     frequent = np.sort(common[plain][top])
-    counts_of = dict(zip(common.tolist(), common_counts.tolist()))
 
     #: Each class's words with one more sighting each, and one unknown word.
     mass = np.ones(CLASSES)
     others = vocabulary.where(~F.col("word").isin([*frequent.view(np.int64).tolist(), int(END)]))
     letters = others.groupBy("letters").agg(F.sum(F.col("count") + 1).alias("mass")).toArrow()
     np.add.at(mass, _group_of(letters["letters"].to_numpy().astype(np.int64)), letters["mass"].to_numpy())
-    mass[: len(frequent)] += [counts_of[w] + 1 for w in frequent.tolist()]
-    mass[_END_CLASS] += counts_of.get(int(END), 0) + 1
+    mass[: len(frequent)] += common_counts[np.searchsorted(common, frequent)] + 1
+    mass[_END_CLASS] += common_counts[~plain].sum() + 1
 
     weights = np.zeros((3, CONTEXTS, CLASSES))
     weights[0] += np.log(mass / mass.sum())
