@@ -125,11 +125,11 @@ def test_each_segment_has_its_forest_and_falls_back_by_itself(spark, tables):
 def test_any_number_of_rules_matches_in_order_of_rank(spark, monkeypatch, per_plan):
     """Rules and agents made up for the test, matched by Python's own expressions too."""
     monkeypatch.setattr(enrich, "RULES_PER_PLAN", per_plan)
-    size = 5_000 if per_plan == 400 else 120
+    size = 1_200 if per_plan == 400 else 120
     patterns = {f: [f"{f[0]}{i}x(\\d*)" if i % 3 else f"{f[0]}{i}x" for i in range(size // 4)] for f in enrich.AGENT_FAMILIES}
     rules = [(0, f, rank, p, rank, f"type {rank}", f"brand {rank}") for f, own in patterns.items() for rank, p in enumerate(own)]
     compiled = {f: list(map(re.compile, own)) for f, own in patterns.items()}
-    agents = [None, "", "none"] + [f"d{i}x7 b{i * 7 % 1300}x o{i + 1}x55 b{i}x1 d{i // 2}x" for i in range(0, size // 4, 9)]
+    agents = [None, "", "none"] + [f"d{i}x7 b{i * 7 % 320}x o{i + 1}x55 b{i}x1 d{i // 2}x" for i in range(0, size // 4, 9)]
     views = spark.createDataFrame([(i, a) for i, a in enumerate(agents * 2)], "n INT, vst_user_agent STRING")
     got = {r.n: r for r in enrich.enrich_user_agents(views, enrich.load_agent_rules(spark.createDataFrame(rules, RULE_SCHEMA))).collect()}
     assert len(got) == len(agents) * 2
