@@ -5,9 +5,9 @@ ranges makes its signature, and an empty range borrows from another one, picked
 an order that is the same for all texts.  Texts that agree on a whole band of the
 signature share a bucket.  A bucket gives star-shaped candidates: each member with one
 centre, the text that meets most others, and once more among the members that stay
-outside their bucket's main group.  A link that no star shows needs shingles in common
-that the centre lacks, and these few find it.  Each candidate is confirmed on the full
-shingle sets.
+outside their bucket's main group.  These are confirmed on the full shingle sets.  A link
+that no star shows is found, and its exact similarity computed, from the few shingles in
+which texts differ from a common centre.
 """
 
 from __future__ import annotations
@@ -118,13 +118,11 @@ def _full_sets(docs: DataFrame, words: int) -> DataFrame:
     return _over_texts(docs, "set_id binary, shingles array<long>", columns, words)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each pair's sizes and common shingles, those of ``a`` that ``b`` lacks, and whether they are ``linked``."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose full shingle sets are similar enough."""
     left, right = (sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    found = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", F.size("a_set").alias("size"), (F.size("a_set") + F.size("b_set")).alias("both"), F.array_except("a_set", "b_set").alias("extra")
-    ).withColumn("shared", F.col("size") - F.size("extra"))
-    return found.withColumn("linked", 100 * F.col("shared") >= percent * (F.col("both") - F.col("shared")))
+    both, shared = F.size("a_set") + F.size("b_set"), F.size(F.array_intersect("a_set", "b_set"))
+    return pairs.join(left, "a").join(right, "b").where((100 + percent) * shared >= percent * both).select("a", "b")
 
 
 def _stars(members: DataFrame) -> DataFrame:
@@ -151,47 +149,76 @@ def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
     return stored(members.join(main, "band"), "open-buckets")
 
 
-def _missed_pairs(members: DataFrame, apart: DataFrame, stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair that may still link two groups of a bucket.
+def _open_texts(apart: DataFrame, percent: int) -> DataFrame:
+    """The texts of open buckets, each in two ``pool``s of its ``cluster``, with a ``centre`` for each pool.
 
-    Texts of sizes m and n are linked from p (m + n) / (100 + p) common shingles on.  Where
-    a text has fewer than that in common with a centre, the rest must be shingles that the
-    centre lacks.  Only a smaller partner can do without; those are taken from the bucket.
+    A pool holds two neighbouring size levels, so texts near enough in size to be linked
+    share the pool that is the larger one's level.  Texts of a bucket share a cluster.
     """
-    clusters = connected_components(members.join(members.groupBy("band").agg(F.min("set_id").alias("b")), "band").select(F.col("set_id").alias("a"), "b"))
-    least = lambda m, n: F.ceil(percent * (m + n) / (100 + percent))
-    similar_size = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
-
-    tried = stars.groupBy("a").agg(F.max_by(F.struct("shared", "extra"), F.col("shared")).alias("best"))
-    texts = apart.select("set_id", "component").distinct().join(sets, "set_id").join(clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "set_id")
-    texts = stored(texts.withColumn("size", F.size("shingles")), "open-texts")
-    outside = stored(
-        apart.where("component <> main").select("set_id").distinct().join(texts, "set_id").join(tried, F.col("set_id") == F.col("a"), "left")
-        .select(F.col("set_id").alias("a"), F.col("component").alias("a_component"), "cluster", F.col("size").alias("a_size"),
-                F.coalesce("best.shared", F.lit(0)).alias("shared"), F.coalesce("best.extra", "shingles").alias("extra")),
-        "outside-texts",
+    lowest = apart.groupBy("band").agg(F.min("set_id").alias("b"))
+    clusters = connected_components(apart.join(lowest, "band").select(F.col("set_id").alias("a"), "b"))
+    level = F.floor(F.log("size") / F.log(F.lit(101 / percent)))
+    texts = (
+        apart.groupBy("set_id").agg(
+            F.min("component").alias("component"), F.min("n_shingles").alias("size"), F.count(F.lit(1)).alias("weight"),
+            F.max(F.col("component") != F.col("main")).alias("outside"),
+        )
+        .join(clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "set_id")
+        .withColumn("level", level).withColumn("pool", F.explode(F.array("level", F.col("level") + 1)))
     )
-    # Of e shingles that the centre lacks, k in common include one of the e - k + 1 rarest.
-    holders = texts.select("cluster", F.col("set_id").alias("b"), F.col("component").alias("b_component"), "size", F.explode("shingles").alias("shingle"))
-    ranked = (
-        outside.select("*", F.size("extra").alias("extras"), F.explode("extra").alias("shingle")).drop("extra")
-        .join(holders.groupBy("cluster", "shingle").agg(F.count(F.lit(1)).alias("holders")), ["cluster", "shingle"])
-        .withColumn("rank", F.row_number().over(Window.partitionBy("a").orderBy("holders", "shingle")))
-        .where("holders > 1").alias("x")
+    texts = stored(texts, "open-texts")
+    centres = texts.groupBy("cluster", "pool").agg(F.max(F.struct("weight", "set_id")).getField("set_id").alias("centre"))
+    return texts.drop("weight").join(centres, ["cluster", "pool"])
+
+
+def _missed_links(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the groups of a bucket, found and confirmed through what texts change in a common centre.
+
+    Take two texts of m and n shingles that lack d and e of the centre's c.  They have
+    c - d - e shingles in common and one more for each change they share, and are linked
+    from p (m + n) / (100 + p) on.  So each text has a cost, and two are linked if they
+    share as many changes as their costs together exceed c.  Pairs that need none are all
+    linked with the text of least cost; any other pair shares one of its rarest changes.
+    """
+    full = sets.select("set_id", "shingles")
+    texts = _open_texts(apart, percent).join(full, "set_id").join(full.select(F.col("set_id").alias("centre"), F.col("shingles").alias("base")), "centre")
+    lacks = F.array_except("base", "shingles")
+    texts = stored(
+        texts.select(
+            "cluster", "pool", "set_id", "component", "level", "size", "outside", F.size("base").alias("base_size"),
+            (percent * F.col("size") + (100 + percent) * F.size(lacks)).alias("cost"), F.concat(F.array_except("shingles", "base"), lacks).alias("changes"),
+        ),
+        "changed-texts",
     )
-    needed = F.greatest(least(F.col("a_size"), F.col("size")) - F.col("shared"), F.lit(1))
-    by_extra = ranked.join(
-        holders.alias("y"),
-        (F.col("x.cluster") == F.col("y.cluster")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("a_component") != F.col("b_component"))
-        & similar_size(F.col("a_size"), F.col("size")) & (F.col("rank") <= F.col("extras") - needed + 1),
-    ).select("a", "b")
-    smaller = (
-        outside.drop("extra", "cluster").join(apart.select(F.col("set_id").alias("a"), "band"), "a")
-        .join(apart.select("band", F.col("set_id").alias("b"), F.col("component").alias("b_component"), F.col("n_shingles").alias("size")), "band")
-        .where((F.col("a_component") != F.col("b_component")) & similar_size(F.col("a_size"), F.col("size")) & (F.col("shared") >= least(F.col("a_size"), F.col("size"))))
-        .select("a", "b")
+    pool = ["cluster", "pool"]
+    needed = lambda one, other: F.ceil((one + other) / (100 + percent) - F.col("base_size"))
+    least = texts.groupBy(*pool).agg(
+        F.min(F.struct("cost", "set_id", "component")).alias("cheapest"), F.min(F.when(F.col("outside"), F.col("cost"))).alias("outside_cost")
+    ).where("outside_cost IS NOT NULL")
+    texts = texts.join(least, pool)
+    free = texts.where((F.col("component") != F.col("cheapest.component")) & (needed(F.col("cost"), F.col("cheapest.cost")) <= 0))
+
+    # Of u changes, k in common include one of the u - k + 1 rarest.
+    total = F.size("changes")
+    within = lambda other: total - F.greatest(needed(F.col("cost"), other), F.lit(1)) + 1
+    changes = texts.select(
+        *pool, "set_id", "component", "level", "size", "outside", "base_size", "cost", total.alias("total"),
+        within(F.col("cheapest.cost")).alias("reach"), within(F.col("outside_cost")).alias("outside_reach"), F.explode("changes").alias("change"),
     )
-    return by_extra.union(smaller).distinct()
+    holders = changes.groupBy(*pool, "change").agg(F.count(F.lit(1)).alias("holders"))
+    ranked = changes.join(holders, [*pool, "change"]).withColumn("rank", F.row_number().over(Window.partitionBy(*pool, "set_id").orderBy("holders", "change")))
+    ranked = stored(ranked.where((F.col("holders") > 1) & (F.col("rank") <= F.when(F.col("outside"), F.col("reach")).otherwise(F.col("outside_reach")))), "rare-changes")
+    other = ranked.select(*pool, "change", *(F.col(c).alias(f"{c}_b") for c in ("set_id", "component", "level", "size", "cost", "total", "rank", "outside")))
+    common = needed(F.col("cost"), F.col("cost_b"))
+    pairs = ranked.where("outside").join(other, [*pool, "change"]).where(
+        (F.col("component") != F.col("component_b")) & (F.greatest("level", "level_b") == F.col("pool"))
+        & (~F.col("outside_b") | (F.col("set_id") < F.col("set_id_b")))
+        & (100 * F.least("size", "size_b") >= percent * F.greatest("size", "size_b"))
+        & (common > 0) & (F.col("rank") <= F.col("total") - common + 1) & (F.col("rank_b") <= F.col("total_b") - common + 1)
+    ).select(*pool, F.col("set_id").alias("a"), F.col("set_id_b").alias("b"), common.alias("common")).distinct()
+    changed = lambda end: texts.select(*pool, F.col("set_id").alias(end), F.col("changes").alias(f"{end}_changes"))
+    linked = pairs.join(changed("a"), [*pool, "a"]).join(changed("b"), [*pool, "b"]).where(F.size(F.array_intersect("a_changes", "b_changes")) >= F.col("common"))
+    return free.select(F.col("set_id").alias("a"), F.col("cheapest.set_id").alias("b")).union(linked.select("a", "b"))
 
 
 def _first_hash(text_hash: str, doc_id: str) -> Column:
@@ -228,14 +255,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts = docs.join(broadcast_if_small(wanted), F.coalesce("doc_id", no_id) == F.col("wanted"), "left_semi")
     sets = stored(_full_sets(texts.select("text"), words), "shingle-sets")
 
-    stars = stored(_compared(_stars(members), sets, percent), "stars")
-    links = stars.where("linked").select("a", "b")
+    links = stored(_linked(_stars(members), sets, percent), "stars")
     apart = _apart(members, links)
-    again = stored(_compared(_stars(apart.where("component <> main").select("band", "set_id")), sets, percent), "more-stars")
-    stars, links = stars.union(again), links.union(again.where("linked").select("a", "b"))
+    links = links.union(stored(_linked(_stars(apart.where("component <> main").select("band", "set_id")), sets, percent), "more-stars"))
     apart = _apart(members, links)
-    missed = _compared(_missed_pairs(members, apart, stars, sets, percent), sets, percent)
-    links = stored(links.union(missed.where("linked").select("a", "b")), "links")
+    links = stored(links.union(_missed_links(apart, sets, percent)), "links")
 
     grouped = connected_components(links).withColumnRenamed("node", "set_id")
     first_ids = classes.select("set_id", "first_id", "first_hash").join(grouped, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -50,5 +50,21 @@ def test_groups_match_comparing_all_pairs(spark, words):
     assert sorted(map(tuple, got), key=repr) == _expected(rows, words)
 
 
+def test_a_large_group_of_copies_around_the_threshold(spark):
+    rand = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(40)]
+    text = rand.choices(vocabulary, k=90)
+    rows = []
+    for doc_id in range(400):
+        changed = rand.choice([0.01, 0.05, 0.08, 0.12])
+        copy = [rand.choice(vocabulary) if rand.random() < changed else w for w in text]
+        rows.append((doc_id, " ".join(copy[: rand.choice([90, 90, 80, 70])])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = _expected(rows, 2)
+    assert 20 < len({r[2] for r in expected}) < 380
+    got = near_duplicates(docs, words=2).select("doc_id", "n_shingles", "component_id", "kept").collect()
+    assert sorted(map(tuple, got), key=repr) == expected
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
