@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,6 +27,10 @@ from pvlens.sources.topics import MessageSource, TopicSink
 from pvlens.streaming import jobs
 from pvlens.streaming.capped import DailyBatches
 from pvlens.streaming.models import ModelTracker
+from pvlens.streaming.operators import DEDUPE_OUTPUT, LATENESS_S, dedupe_redelivered, hourly_totals, hourly_view_increments, page_dwell
+
+#: The page view id of the messages that close a stored topic.
+END_OF_TOPIC = "end of topic"
 
 
 def message_files(tables_dir: str) -> str:
@@ -305,33 +310,21 @@ def append_dt_partition(spark: SparkSession, tables_dir: str, dt_value: str | Co
 
 
 def dedupe_redelivered_stream(spark: SparkSession, tables_dir: str, window_s: int = 600,
-                              source: MessageSource | None = None) -> DataFrame:
+                              source: MessageSource | None = None, lateness_s: int = LATENESS_S) -> DataFrame:
     """Parsed lines read as a stream, with copies redelivered within ``window_s`` seconds dropped.
 
     ``source`` replaces the stored messages, for instance to deliver them in other batches.
+    A live topic needs a ``lateness_s`` of no more than its partitions lag behind each other,
+    since rows wait that long.
     """
-    from pvlens.streaming.operators import dedupe_redelivered
-
+    source = source or MessageSource(path=message_files(tables_dir))
     root = scratch_path(spark, "dedupe-stream")
-    stream = jobs.parsed_stream((source or MessageSource(path=message_files(tables_dir))).read_stream(spark))
-    query = (
-        dedupe_redelivered(stream, window_s)
-        .writeStream.format("parquet")
-        .option("path", f"{root}/table")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    from pvlens.streaming.operators import DEDUPE_OUTPUT
-
-    return spark.read.schema(DEDUPE_OUTPUT).parquet(f"{root}/table")
+    rows = run_to_end(spark, source, root, lambda messages: dedupe_redelivered(jobs.parsed_stream(messages), window_s, lateness_s), DEDUPE_OUTPUT)
+    return rows.where(~F.col("page_pv_id").eqNullSafe(END_OF_TOPIC))
 
 
 def hourly_views_watermarked(spark: SparkSession, tables_dir: str, source: MessageSource | None = None) -> DataFrame:
     """Views per event hour from a stream: accepted within two hours of the hour's end, else late."""
-    from pvlens.streaming.operators import hourly_totals, hourly_view_increments
-
     root = scratch_path(spark, "hourly")
     stream = jobs.parsed_stream((source or MessageSource(path=message_files(tables_dir))).read_stream(spark))
     query = (
@@ -373,33 +366,41 @@ def stream_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def closing_message(spark: SparkSession, year: int) -> DataFrame:
     """A message from far ahead that matches nothing: it tells a stream that no earlier one will come."""
-    fields = {"page_pv_id": "end of topic", "refer_pv_id": "before the end", "log_time": "0"}
+    fields = {"page_pv_id": END_OF_TOPIC, "refer_pv_id": "before the end", "log_time": "0"}
     line = FIELD_SEPARATOR.join(fields.get(name, "") for name in RAW_FIELD_NAMES)
     return spark.createDataFrame([(None, line, None, 0, 0, dt.datetime(year, 1, 1), 0)], MESSAGE_SCHEMA).coalesce(1)
 
 
-def run_page_dwell(spark: SparkSession, source: MessageSource, root: str) -> None:
-    """Match page views with those opened from them, as far as ``source`` has messages; a later call goes on from there."""
-    from pvlens.streaming.operators import page_dwell
-
+def run_available(spark: SparkSession, source: MessageSource, root: str, operator: Callable[[DataFrame], DataFrame]) -> None:
+    """Apply ``operator`` to the messages that ``source`` has so far, into a table under ``root``; a later call goes on from there."""
     closing = f"{root}/closing"
     spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(closing)
     messages = source.read_stream(spark).unionByName(MessageSource(path=closing).read_stream(spark))
-    query = page_dwell(messages, jobs.parsed_stream).writeStream.format("parquet").option("path", f"{root}/table")
+    query = operator(messages).writeStream.format("parquet").option("path", f"{root}/table")
     query.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
-def finish_page_dwell(spark: SparkSession, source: MessageSource, root: str) -> DataFrame:
-    """Close a topic that has ended and return every page view with its followers.
+def run_to_end(spark: SparkSession, source: MessageSource, root: str, operator: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """Apply ``operator`` to a topic that has ended, and return all its rows.
 
-    A live job needs no closing: its later messages show which views are complete.
+    A live job needs no closing: its later messages show which rows are complete.
     """
-    run_page_dwell(spark, source, root)
+    run_available(spark, source, root, operator)
     # The first closing message moves the watermark, and the batch of the second one applies it.
     for year in (2200, 2201):
         closing_message(spark, year).write.mode("append").parquet(f"{root}/closing")
-        run_page_dwell(spark, source, root)
-    return spark.read.schema("page_pv_id STRING, n_next BIGINT, dwell_s BIGINT").parquet(f"{root}/table")
+        run_available(spark, source, root, operator)
+    return spark.read.schema(schema).parquet(f"{root}/table")
+
+
+def run_page_dwell(spark: SparkSession, source: MessageSource, root: str) -> None:
+    """Match page views with those opened from them, as far as ``source`` has messages; a later call goes on from there."""
+    run_available(spark, source, root, lambda messages: page_dwell(messages, jobs.parsed_stream))
+
+
+def finish_page_dwell(spark: SparkSession, source: MessageSource, root: str) -> DataFrame:
+    """Close a topic that has ended and return every page view with its followers."""
+    return run_to_end(spark, source, root, lambda messages: page_dwell(messages, jobs.parsed_stream), "page_pv_id STRING, n_next BIGINT, dwell_s BIGINT")
 
 
 def page_dwell_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
