@@ -107,6 +107,22 @@ def quarantine_rows(messages: DataFrame) -> DataFrame:
     )
 
 
+def repaired_lines(messages: DataFrame) -> DataFrame:
+    """Parsed lines of the messages whose ``ext`` field holds separators of its own.
+
+    Such a line has more than 33 fields.  The fields before ``ext`` and after it stand,
+    and everything between them is ``ext``.  Other messages are left out.
+    """
+    before = RAW_FIELD_NAMES.index("ext")
+    after = EXPECTED_FIELDS - before - 1
+    parts = F.split("value", FIELD_SEPARATOR, -1)
+    ext = F.concat_ws(FIELD_SEPARATOR, F.slice(parts, F.lit(before + 1), F.size(parts) - before - after))
+    without = F.concat_ws(FIELD_SEPARATOR, F.slice(parts, 1, before), F.lit(""), F.slice(parts, -after, after))
+    leaked = messages.where(field_count(F.col("value")) > EXPECTED_FIELDS)
+    parsed = parse_messages(leaked.withColumn("_ext", ext).withColumn("value", without))
+    return drop_unparsed(parsed).withColumn("ext", F.col("_ext")).drop("_ext")
+
+
 def bad_number_flag(parsed_with_text: DataFrame) -> Column:
     """True for a parsed row where a checked integer field has text but no number."""
     flags = []

@@ -51,7 +51,12 @@ AUDIT_KINDS = [store.AUDIT_TREE]
 def score_messages(messages: DataFrame, lookups: Lookups, wap: store.SavedModel, pc: store.SavedModel,
                    keep: list[str] = ()) -> DataFrame:
     """Raw messages to publishable records: ``key`` and JSON ``value``, one per parsed line."""
-    parsed = drop_unparsed(parse_messages(drop_null_messages(messages)))
+    return score_lines(drop_unparsed(parse_messages(drop_null_messages(messages))), lookups, wap, pc, keep)
+
+
+def score_lines(parsed: DataFrame, lookups: Lookups, wap: store.SavedModel, pc: store.SavedModel,
+                keep: list[str] = ()) -> DataFrame:
+    """Parsed lines to publishable records; ``keep`` names detail columns to return beside them."""
     scored = with_slots(ods_to_detail(parsed, lookups)).withColumn(
         "is_abnormal", segment_score(F.col("business"), wap, pc)
     )
