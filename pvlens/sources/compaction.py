@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TARGET_BYTES = 128 * 1024 * 1024
@@ -74,8 +74,10 @@ def compact(spark: SparkSession, path: str, schema: str, target_bytes: int = TAR
 
     run = uuid.uuid4().hex
     merged = f"{path}/merged/run={run}"
-    part = F.pmod(F.xxhash64(*rows.columns), F.col("needed"))
-    rows.join(F.broadcast(crowded), "dt").repartition(int(parts), "dt", part).select(*rows.columns).write.partitionBy("dt").parquet(merged)
+    # Files are numbered through all partitions, so that every task writes exactly one.
+    numbered = crowded.withColumn("first", F.sum("needed").over(Window.orderBy("dt")) - F.col("needed"))
+    file = (F.col("first") + F.pmod(F.xxhash64(*rows.columns), F.col("needed"))).cast("int")
+    rows.join(F.broadcast(numbered), "dt").repartitionById(int(parts), file).select(*rows.columns).write.partitionBy("dt").parquet(merged)
 
     old, new = _fingerprint(rows), _fingerprint(spark.read.schema(schema).parquet(merged).select(*rows.columns))
     if not old.exceptAll(new).isEmpty() or not new.exceptAll(old).isEmpty():

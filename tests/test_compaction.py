@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -89,3 +90,12 @@ def test_large_partitions_get_several_files(spark, table):
     size = sum(r.bytes for r in compaction.table_files(spark, path).collect() if r.dt == "20260301")
     compaction.compact(spark, path, SCHEMA, target_bytes=size // 2)
     assert _rows(spark, path) == rows and 1 <= _files(spark, path)["20260301"] <= 3
+
+
+def test_every_merged_file_has_a_task_of_its_own(spark, scratch):
+    path = f"{scratch}/days"
+    _append(spark, path, [(f"n{i}", i, f"202603{i % 20 + 10}") for i in range(200)], 4)
+    compaction.compact(spark, path, SCHEMA)
+    # Spark names a file after the task that wrote it.
+    writers = Counter(re.search(r"part-(\d+)", r.file)[1] for r in compaction.table_files(spark, path).collect())
+    assert len(writers) == 20 and set(writers.values()) == {1}
