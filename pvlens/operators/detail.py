@@ -11,14 +11,17 @@ from pvlens.schemas import NARROW_COLUMNS, NARROW_NAMES, WIDE_NAMES
 
 
 class Lookups:
-    """Prepared enrichment inputs: compiled agent rules and the lookup tables."""
+    """Prepared enrichment inputs: compiled agent rules and the lookup tables.
+
+    The tables are counted once here, not again for every batch of a stream.
+    """
 
     def __init__(self, agent_rules: DataFrame, ip_ranges: DataFrame, page_types: DataFrame,
                  traffic_sources: DataFrame):
         self.rules = enrich.load_agent_rules(agent_rules)
-        self.ip_ranges = ip_ranges
-        self.page_types = page_types
-        self.traffic_sources = traffic_sources
+        self.ip_buckets = enrich.checked_broadcast(enrich.ip_range_buckets(ip_ranges))
+        self.page_types = enrich.checked_broadcast(enrich.page_type_names(page_types))
+        self.source_levels = enrich.checked_broadcast(enrich.source_levels(traffic_sources))
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame]) -> "Lookups":
@@ -36,9 +39,9 @@ def ods_to_detail(staging: DataFrame, lookups: Lookups) -> DataFrame:
     out = enrich.enrich_tracking_codes(out)
     out = enrich.enrich_user_agents(out, lookups.rules)
     out = enrich.enrich_crawler_flag(out, lookups.rules)
-    out = enrich.enrich_geo(out, lookups.ip_ranges)
-    out = enrich.enrich_page_types(out, lookups.page_types)
-    out = enrich.enrich_source_levels(out, lookups.traffic_sources)
+    out = enrich.join_geo(out, lookups.ip_buckets)
+    out = enrich.join_page_types(out, lookups.page_types)
+    out = enrich.join_source_levels(out, lookups.source_levels)
     return out
 
 

@@ -196,7 +196,11 @@ def ip_range_buckets(ip_ranges: DataFrame) -> DataFrame:
 
 def enrich_geo(views: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     """Country, province and city ids of the visitor address through the range table."""
-    buckets = checked_broadcast(ip_range_buckets(ip_ranges))
+    return join_geo(views, checked_broadcast(ip_range_buckets(ip_ranges)))
+
+
+def join_geo(views: DataFrame, buckets: DataFrame) -> DataFrame:
+    """:func:`enrich_geo` with the ranges already in ``ip_range_buckets``."""
     keyed = views.withColumn("_ip_u", ipv4_unsigned(F.col("vst_ip"))).withColumn(
         "_ip_bucket", F.shiftright("_ip_u", IP_BUCKET_BITS)
     )
@@ -209,27 +213,43 @@ def enrich_geo(views: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     return joined.drop("_ip_u", "_ip_from", "_ip_to", keyed["_ip_bucket"], buckets["_ip_bucket"])
 
 
-def enrich_page_types(views: DataFrame, page_types: DataFrame) -> DataFrame:
-    """Page type and subtype names for the (type id, subtype id) pair."""
-    dim = page_types.select(
+def page_type_names(page_types: DataFrame) -> DataFrame:
+    """One row per (type id, subtype id) pair."""
+    return page_types.select(
         F.col("page_type_id").alias("_pt_id"),
         F.col("page_sub_type_id").alias("_pst_id"),
         "page_type",
         "page_sub_type",
     ).dropDuplicates(["_pt_id", "_pst_id"])
-    dim = checked_broadcast(dim)
+
+
+def enrich_page_types(views: DataFrame, page_types: DataFrame) -> DataFrame:
+    """Page type and subtype names for the (type id, subtype id) pair."""
+    return join_page_types(views, checked_broadcast(page_type_names(page_types)))
+
+
+def join_page_types(views: DataFrame, names: DataFrame) -> DataFrame:
+    """:func:`enrich_page_types` with the table already in ``page_type_names``."""
     cond = (F.col("page_type_id") == F.col("_pt_id")) & (F.col("page_sub_type_id") == F.col("_pst_id"))
-    return views.join(dim, cond, "left").drop("_pt_id", "_pst_id")
+    return views.join(names, cond, "left").drop("_pt_id", "_pst_id")
 
 
-def enrich_source_levels(views: DataFrame, sources: DataFrame) -> DataFrame:
-    """The four traffic-source hierarchy levels of the exact source id."""
-    dim = sources.select(
+def source_levels(sources: DataFrame) -> DataFrame:
+    """One row per source id."""
+    return sources.select(
         F.col("source_id").alias("_src_id"),
         "source_first_id",
         "source_second_id",
         "source_third_id",
         "source_fourth_id",
     ).dropDuplicates(["_src_id"])
-    dim = checked_broadcast(dim)
-    return views.join(dim, F.col("source_id") == F.col("_src_id"), "left").drop("_src_id")
+
+
+def enrich_source_levels(views: DataFrame, sources: DataFrame) -> DataFrame:
+    """The four traffic-source hierarchy levels of the exact source id."""
+    return join_source_levels(views, checked_broadcast(source_levels(sources)))
+
+
+def join_source_levels(views: DataFrame, levels: DataFrame) -> DataFrame:
+    """:func:`enrich_source_levels` with the table already in ``source_levels``."""
+    return views.join(levels, F.col("source_id") == F.col("_src_id"), "left").drop("_src_id")

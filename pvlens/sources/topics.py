@@ -94,13 +94,8 @@ class TopicSink:
         if self.kafka:
             messages.write.format("kafka").options(**self.kafka).save()
             return
-        (
-            messages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
+        # With the id in the path only, the compiled plan is the same for every batch and stays in use.
+        messages.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def read_back(self, spark: SparkSession) -> DataFrame:
         """The messages the file-backed topic holds."""

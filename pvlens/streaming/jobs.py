@@ -136,7 +136,9 @@ class AuditJob:
         counted = Observation(f"audit_batch_{batch_id}")
         out = self.rows(batch, batch_id).observe(counted, F.count(F.lit(1)).alias("n_rows"))
         (
-            out.write.mode("overwrite")
+            # Unlike a number, a text constant is no part of the compiled plan, which then serves every batch.
+            out.withColumn("batch_id", F.lit(str(batch_id)))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dt", "batch_id")
             .parquet(self.table_path)

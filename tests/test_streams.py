@@ -8,7 +8,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from pvlens.operators import enrich
+from pvlens.operators.detail import ods_to_detail
 from pvlens.plans import staging, streams
+from pvlens.plans.inputs import lookups
 from pvlens.sources.topics import MessageSource
 from pvlens.streaming import jobs
 from pvlens.streaming.capped import CappedBatches
@@ -122,3 +125,9 @@ def test_replay_takes_many_small_files_in_one_batch(spark, small_dir, scratch, m
     replayed = streams.replay_scores_from_files(spark, scratch)
     assert len(batches) == 1
     assert _messages(replayed) == _messages(streams.publish_keyed_messages(spark, small_dir))
+
+
+def test_lookup_tables_are_not_counted_again_for_each_batch(spark, small_dir, monkeypatch):
+    ready = lookups(spark, small_dir)
+    monkeypatch.setattr(enrich, "checked_broadcast", lambda table: pytest.fail("counted again"))
+    assert "source_first_id" in ods_to_detail(staging.drop_unparsed_lines(spark, small_dir), ready).columns
