@@ -16,6 +16,8 @@ from pvlens.functions.text import code_segment, ipv4_unsigned, url_host, url_wit
 
 # Row bounds under which a lookup side is broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
+# The same for a table of hashes alone.
+MAX_BROADCAST_HASHES = 4_000_000
 # Agent rules compiled into one query plan; more are applied to the distinct agents, so many at a time.
 RULES_PER_PLAN = 400
 # Address ranges are bucketed by the top 16 bits of the address for the range join.

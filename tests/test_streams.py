@@ -43,6 +43,22 @@ def test_scoring_restart_loses_and_changes_nothing(spark, small_dir):
     assert all(got[k] >= want[k] for k in want)
 
 
+def test_a_restart_in_the_middle_of_a_batch_repeats_only_its_first_share(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(streams.jobs, "RATE_PER_PARTITION", 12)
+    shares = []
+    score = jobs.ScoringJob.__call__
+    monkeypatch.setattr(jobs.ScoringJob, "__call__", lambda self, batch, batch_id: (shares.append(batch_id), score(self, batch, batch_id)))
+    restarted = streams.score_stream_restart(spark, small_dir)
+    assert len(shares) > 2 and shares == [0, *range(len(shares) - 1)]
+    assert restarted.agg(F.sum("n_published")).first()[0] == staging.drop_unparsed_lines(spark, small_dir).count()
+
+
+def test_copies_of_published_messages_are_counted(spark):
+    messages = spark.createDataFrame([("a", "1"), ("a", "1"), ("a", "2"), (None, "1"), (None, "1"), ("b", None)], "key string, value string")
+    found = {(r.key, r.value): r.n_published for r in streams.times_published(messages).collect()}
+    assert found == {("a", "1"): 2, ("a", "2"): 1, (None, "1"): 2, ("b", None): 1}
+
+
 def test_audit_stream_equals_batch_and_survives_restart(spark, small_dir):
     table = streams.audit_stream_to_table(spark, small_dir)
     batch = streams.audit_batch(spark, small_dir).withColumn("dt", F.lit("20260306"))
