@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from pvlens.plans import reconciliation
 from pvlens.plans.reconciliation import reconcile
 from pvlens.sources.topics import TopicSink
 
@@ -36,3 +39,21 @@ def test_differences_are_counted_and_lacking_messages_published_again(spark, scr
     assert topic.read_back(spark).count() == len(published) + 4
     assert all(missing == altered == 0 for _, _, missing, _, altered in run(2).values())
     assert topic.read_back(spark).count() == len(published) + 4
+
+
+def test_only_differing_messages_are_parsed_and_stored(spark, scratch, monkeypatch):
+    same = [(str(i), _record(3600, 1.0)) for i in range(50)]
+    frame = lambda rows: spark.createDataFrame(rows, "key string, value string")
+    topic = TopicSink(path=f"{scratch}/topic")
+    topic.write(frame(same), 0)
+    compared, parse = spark.sparkContext.accumulator(0), reconciliation._same_text
+
+    @F.udf("string")
+    def seen(value):
+        compared.add(1)
+        return value
+
+    monkeypatch.setattr(reconciliation, "_same_text", lambda value: parse(seen(value)))
+    rows = reconcile(frame([*same, ("new", _record(3600, 0.0))]), topic.read_back(spark), topic, 1).collect()
+    assert [tuple(r)[1:] for r in rows] == [(51, 50, 1, 0, 0)]
+    assert 0 < compared.value < 10
