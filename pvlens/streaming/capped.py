@@ -47,7 +47,8 @@ def process_shares(batch: DataFrame, first: int, body: Callable[[DataFrame, int]
     spark = batch.sparkSession
     path = scratch_path(spark, "shares")
     try:
-        batch.repartition("share", F.pmod("offset", F.lit(spark.sparkContext.defaultParallelism))).write.partitionBy("share").parquet(path)
+        # Every task writes an equal part of every share, so that a share's files later keep all tasks busy alike.
+        batch.repartition(spark.sparkContext.defaultParallelism, "partition", "offset").write.partitionBy("share").parquet(path)
         columns = [c for c in batch.columns if c != "share"]
         stored = spark.read.schema(f"{batch.select(*columns)._jdf.schema().toDDL()}, share BIGINT").parquet(path)
         due = time.monotonic()

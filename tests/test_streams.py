@@ -115,6 +115,15 @@ def test_shares_are_processed_an_interval_apart(spark, odd_dir):
     assert all(b - a > 0.9 for a, b in zip(times, times[1:]))
 
 
+def test_every_task_gets_an_equal_part_of_a_share(spark):
+    sizes = []
+    count = lambda batch, number: sizes.append([r["count"] for r in batch.groupBy(F.input_file_name()).count().collect()])
+    messages = spark.range(6000).selectExpr("int(id % 3) AS partition", "id DIV 3 AS offset")
+    CappedBatches(count, 1000)(messages, 0)
+    assert len(sizes) > 1 and sum(map(sum, sizes)) == 6000
+    assert all(len(s) == spark.sparkContext.defaultParallelism and max(s) < 1.5 * sum(s) / len(s) for s in sizes[:-1])
+
+
 def test_a_capped_scoring_run_publishes_the_same(spark, small_dir, monkeypatch):
     whole = _messages(streams.score_stream_to_topic(spark, small_dir))
     monkeypatch.setattr(streams.jobs, "RATE_PER_PARTITION", 12)
