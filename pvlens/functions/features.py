@@ -24,12 +24,8 @@ def ip_feature(ip: Column) -> Column:
     failure packs to -1 before scaling, so a bad address gives -0.000001.
     """
     parts = F.split(ip, r"\.", -1)
-    octets = [signed_int32(F.get(parts, i)) for i in range(4)]
-    ok = F.coalesce(F.size(parts) >= 4, F.lit(False))
-    for octet in octets:
-        ok = ok & octet.isNotNull()
-    packed = octets[0] * (1 << 24) + octets[1] * (1 << 16) + octets[2] * (1 << 8) + octets[3]
-    n = F.when(ok, wrap_int32(packed)).otherwise(F.lit(-1))
+    packed = F.aggregate(F.slice(parts, 1, 4), F.lit(0).cast("bigint"), lambda packed, octet: packed * 256 + signed_int32(octet))
+    n = F.coalesce(F.when(F.size(parts) >= 4, wrap_int32(packed)), F.lit(-1))
     return n.cast("double") / F.lit(IP_SCALE)
 
 

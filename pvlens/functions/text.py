@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # A URL's scheme, '://', an optional 'user@' part and the host (group 1), which
 # ends at the first '/' or ':'.
 URL_HOST = r"\A[A-Za-z0-9+.\-]+://(?:[^/@]*@)?([^/:]*)"
-# Four dot-separated groups of one to three decimal digits, nothing else.
-DOTTED_QUAD = r"\A([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
+# Four dot-separated groups of one to three decimal digits, each up to 255, nothing else.
+_OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
+DOTTED_QUAD = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
@@ -19,7 +20,7 @@ MAX_ABS_EPOCH_SECONDS = (2**63 - 1) // MICROS_PER_SECOND
 
 def url_without_params(url: Column) -> Column:
     """The URL with everything from its first '?' or '#' removed; empty gives NULL."""
-    return F.nullif(F.regexp_replace(url, r"(?s)[?#].*\z", ""), F.lit(""))
+    return F.nullif(F.substring_index(F.substring_index(url, "?", 1), "#", 1), F.lit(""))
 
 
 def url_host(url_no_params: Column) -> Column:
@@ -34,12 +35,8 @@ def code_segment(code: Column, n: int) -> Column:
 
 def ipv4_unsigned(ip: Column) -> Column:
     """The unsigned 32-bit value of a strict dotted-quad address, else NULL."""
-    octets = [F.regexp_extract(ip, DOTTED_QUAD, i).try_cast("bigint") for i in range(1, 5)]
-    valid = ip.rlike(DOTTED_QUAD)
-    for octet in octets:
-        valid = valid & (octet <= 255)
-    value = octets[0] * (1 << 24) + octets[1] * (1 << 16) + octets[2] * (1 << 8) + octets[3]
-    return F.when(valid, value)
+    value = F.aggregate(F.split(ip, r"\."), F.lit(0).cast("bigint"), lambda packed, octet: packed * 256 + octet.try_cast("bigint"))
+    return F.when(ip.rlike(DOTTED_QUAD), value)
 
 
 def epoch_seconds_to_date(seconds: Column) -> Column:

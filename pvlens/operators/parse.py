@@ -59,13 +59,11 @@ def parse_messages(messages: DataFrame, keep_text: bool = False) -> DataFrame:
     reason = F.when(F.col("value").isNull(), F.lit(REJECT_NULL)).when(
         field_count(F.col("value")) != EXPECTED_FIELDS, F.lit(REJECT_FIELD_COUNT)
     )
-    with_reason = split.withColumn("reject_reason", reason)
-    parsed_ok = F.col("reject_reason").isNull()
-    fields = []
-    for i, (name, type_name) in enumerate(RAW_FIELDS):
-        text = F.when(parsed_ok, F.nullif(F.get(F.col("_fields"), i), F.lit("")))
-        fields.append(_typed_field(text, type_name).alias(name))
-    out = with_reason.select(
+    # Blanked as a whole and not field by field: compiled code of 33 such conditions is too long to run fast.
+    texts = F.when(reason.isNull(), F.transform("_fields", lambda text: F.nullif(text, F.lit(""))))
+    with_texts = split.withColumns({"reject_reason": reason, "_texts": texts})
+    fields = [_typed_field(F.get("_texts", i), type_name).alias(name) for i, (name, type_name) in enumerate(RAW_FIELDS)]
+    out = with_texts.select(
         *message_cols, *other_cols, "reject_reason", *fields, *(["_fields"] if keep_text else [])
     )
     return out
