@@ -68,3 +68,26 @@ def test_a_large_group_of_copies_around_the_threshold(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_small_tables_are_looked_up_in_place(spark):
+    """Every shuffle costs a task for each partition, so a small corpus must not take hundreds of them."""
+    rand = random.Random(3)
+    text = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(rand.choice(text) if rand.random() < 0.03 else w for w in text)) for i in range(60)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    context = spark.sparkContext
+    context.setJobGroup("small corpus", "near copies of one text")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("small corpus") for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(found.numCompletedTasks for s in stages if (found := tracker.getStageInfo(s)))
+    assert tasks < 700
