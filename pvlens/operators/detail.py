@@ -35,14 +35,14 @@ def ods_to_detail(staging: DataFrame, lookups: Lookups) -> DataFrame:
     Message columns present in the input (partition, offset, timestamp, ...) are
     carried along so callers can trace each record to its message.
     """
-    out = enrich.enrich_urls(staging)
-    out = enrich.enrich_tracking_codes(out)
+    out = enrich.enrich_tracking_codes(staging)
     out = enrich.enrich_user_agents(out, lookups.rules)
     out = enrich.enrich_crawler_flag(out, lookups.rules)
     out = enrich.join_geo(out, lookups.ip_buckets)
     out = enrich.join_page_types(out, lookups.page_types)
     out = enrich.join_source_levels(out, lookups.source_levels)
-    return out
+    # URLs come after the joins, where Spark compiles another method: one for all this would be too long to run fast.
+    return enrich.enrich_urls(out)
 
 
 def project_wide(detail: DataFrame, keep: list[str] = ()) -> DataFrame:

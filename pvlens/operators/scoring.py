@@ -50,6 +50,15 @@ def tree_expression(tree: TreeModel) -> Column:
     return _node_expr(tree, 1, _slots())
 
 
+def _sum(terms: list[Column]) -> Column:
+    """The terms added in order.
+
+    Spark evaluates the terms of an array's sum one by one and does not write them out in the stage's
+    compiled code, which a forest would make too long for the Java machine to compile.
+    """
+    return F.aggregate(F.array(*terms), F.lit(0.0), lambda total, term: total + term)
+
+
 def _is_binary(model: SavedModel) -> bool:
     classes = {float(n.prediction) for t in model.trees for n in t.nodes.values() if n.is_leaf}
     return classes <= {0.0, 1.0}
@@ -75,18 +84,18 @@ def mean_score(model: SavedModel) -> Column:
         from pvlens.operators.tree_udf import forest_mean_udf
 
         return forest_mean_udf(model)(F.array(*_slots()))
-    total = F.lit(0.0)
-    for tree, weight in zip(model.trees, model.weights):
-        total = total + tree_expression(tree) * F.lit(float(weight))
+    total = _sum([tree_expression(tree) * F.lit(float(weight)) for tree, weight in zip(model.trees, model.weights)])
     return total / F.lit(float(sum(model.weights)))
 
 
 def votes_for_one(model: SavedModel) -> Column:
     """Summed weight of the trees whose leaf predicts class 1.0 (binary models)."""
-    total = F.lit(0.0)
-    for tree, weight in zip(model.trees, model.weights):
-        total = total + F.when(tree_expression(tree) == 1.0, F.lit(float(weight))).otherwise(F.lit(0.0))
-    return total
+    return _sum(
+        [
+            F.when(tree_expression(tree) == 1.0, F.lit(float(weight))).otherwise(F.lit(0.0))
+            for tree, weight in zip(model.trees, model.weights)
+        ]
+    )
 
 
 def vote_score(votes_1: Column, model: SavedModel) -> Column:

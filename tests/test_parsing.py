@@ -6,6 +6,7 @@ import re
 
 from pvlens.functions.text import ipv4_unsigned
 from pvlens.operators.parse import drop_unparsed, parse_messages
+from pvlens.plans.detail import serialize_records
 from pvlens.schemas import MESSAGE_SCHEMA
 
 
@@ -16,6 +17,19 @@ def test_the_code_that_parses_a_line_is_short_enough_to_be_compiled(spark, capsy
     assert sizes and max(sizes) < 8000
 
 
+def test_the_code_that_scores_and_writes_a_record_is_short_enough_to_be_compiled(spark, small_dir, capsys):
+    records = serialize_records(spark, small_dir)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows its code only after a run
+    try:
+        capsys.readouterr()
+        records.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_only_dotted_quads_are_addresses(spark):
     addresses = {
         "1.2.3.4": 16909060, "255.255.255.255": 2**32 - 1, "001.020.000.09": 18087945, "256.1.1.1": None, "1.2.3.299": None,
